@@ -341,3 +341,158 @@ def audit_log(spark, tables_dir, out_dir: str | None = None):
     log.record_step("impute_missing", "balance", step2, step3, filled=filled3,
                     details={"strategy": "median", "value": fill_bal})
     return log.read()
+
+
+def duplicates_fuzzy_part(spark, tables_dir, threshold: float = 0.85):
+    """Near-duplicate parts: signature of every text column of ``part``,
+    blocked on its first six characters, ordered by ``p_partkey``."""
+    part = read_table(spark, tables_dir, "part")
+    sigs = duplicates.row_signature(part, "p_partkey", None)
+    pairs = duplicates.fuzzy_pairs(sigs, threshold)
+    return pairs.select(F.col("left_row_id").alias("left_partkey"), F.col("right_row_id").alias("right_partkey"),
+                        "similarity")
+
+
+# Full scan and report bundle -----------------------------------------------------
+
+def _metrics(df: DataFrame, version: str, section: str, column_col: str | None, metrics: dict[str, object]) -> DataFrame:
+    """Long metric rows ``(version, section, column, metric, value)`` from a report."""
+    structs = [F.struct(F.lit(k).alias("metric"), (v if not isinstance(v, str) else F.col(v)).cast("double").alias("value"))
+               for k, v in metrics.items()]
+    colexpr = F.col(column_col) if column_col else F.lit(None).cast("string")
+    return df.select(F.lit(version).alias("version"), F.lit(section).alias("section"), colexpr.alias("column"),
+                     F.inline(F.array(*structs)))
+
+
+def version_reports(df: DataFrame) -> dict[str, DataFrame]:
+    """Every per-version report of the full scan, by artifact stem."""
+    u = checks.uniqueness_by_column(df, EXCLUDE)
+    return {
+        "missing": checks.missing_by_column(df, EXCLUDE),
+        "uniqueness": u,
+        "validity": checks.validity_by_column(df, EXCLUDE),
+        "consistency": checks.format_issues(df, EXCLUDE),
+        "duplicates": duplicates.duplicates_exact(df, EXCLUDE),
+        "numeric_profile": profile.profile_numeric(df, EXCLUDE),
+        "text_profile": profile.profile_text(df, EXCLUDE),
+        "scores": score.quality_dimensions(df, EXCLUDE),
+    }
+
+
+def _scan_metrics(name: str, rep: dict[str, DataFrame]) -> list[DataFrame]:
+    num_cols = ["min", "max", "mean", "median", "std", "null_count", "zero_count", "negative_count", "positive_count",
+                "zero_percent", "null_percent"]
+    txt_cols = ["avg_length", "min_length", "max_length", "null_count", "blank_count", "blank_percent", "null_percent",
+                "distinct_count"]
+    out = [
+        _metrics(rep["missing"], name, "missing", "column", {"missing_count": "missing_count",
+                                                             "missing_percent": "missing_percent"}),
+        _metrics(rep["uniqueness"], name, "uniqueness", "column", {
+            "non_null_count": "non_null_count", "distinct_count": "distinct_count",
+            "uniqueness_percent": "uniqueness_percent",
+            "is_candidate_key": F.col("is_candidate_key").cast("int")}),
+        _metrics(rep["validity"], name, "validity", "column", {"invalid_count": "invalid_count",
+                                                               "valid_count": "valid_count",
+                                                               "validity_percent": "validity_percent"}),
+        rep["consistency"].select(F.lit(name).alias("version"), F.lit("consistency").alias("section"), "column",
+                                  F.col("check").alias("metric"), F.col("invalid_count").cast("double").alias("value")),
+        _metrics(rep["duplicates"], name, "duplicates", None, {"duplicate_rows_count": "duplicate_rows_count",
+                                                               "duplicate_rows_percent": "duplicate_rows_percent"}),
+        _metrics(rep["numeric_profile"], name, "numeric_profile", "column", {c: c for c in num_cols}),
+        _metrics(rep["text_profile"], name, "text_profile", "column", {c: c for c in txt_cols}),
+        _metrics(rep["scores"], name, "scores", None, {c: c for c in score.DIMENSIONS}),
+    ]
+    return out
+
+
+def full_scan(spark, tables_dir, history_path: str | None = None, export_dir: str | None = None):
+    """Every check on both customer versions plus their drift, as one long
+    table ``(version, section, column, metric, value)``.
+
+    A version whose scan fails gets an ``error`` row and the other continues;
+    one scan-history row per version is appended; ``export_dir`` also writes
+    the report bundle.
+    """
+    versions = {RECORDS: records(spark, tables_dir), SNAPSHOT: snapshot(spark, tables_dir)}
+    base = run_dir(spark, "full_scan")
+    parts: list[DataFrame] = []
+    for name, df in versions.items():
+        try:
+            rep = version_reports(df)
+            part = None
+            for p in _scan_metrics(name, rep):
+                part = p if part is None else part.unionByName(p)
+            parts.append(sinks.write_then_read(part, base, f"metrics_{name}"))
+        except Exception as exc:  # one failing version must not stop the other
+            parts.append(spark.createDataFrame([(name, "error", None, str(exc)[:500], None)],
+                                               "version string, section string, column string, metric string, value double"))
+    d = drift.version_drift(versions[RECORDS], versions[SNAPSHOT], RECORDS, SNAPSHOT, ORDER)
+    parts.append(_metrics(d, f"{RECORDS}_to_{SNAPSHOT}", "drift", None,
+                          {"row_change": "row_change", "row_change_percent": "row_change_percent",
+                           "total_changes": "total_changes"}))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    summary = score.quality_summary(versions, EXCLUDE)
+    hist = summary.select("version", F.col("version").alias("file_source"), F.col("total_rows").alias("rows"),
+                          F.col("total_columns").alias("cols"), F.col("overall_missing_score").alias("missing_score"),
+                          F.col("duplicate_rows_percent").alias("duplicate_percent"),
+                          F.col("data_health_score").alias("health_score"))
+    sinks.append_history(spark, hist, history_path or f"{base}/scan_history")
+    if export_dir:
+        export_bundle(spark, versions, export_dir)
+    return out
+
+
+def export_bundle(spark: SparkSession, versions: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write the report bundle and return its manifest ``(artifact, version, rows)``.
+
+    Per-version artifacts go below ``version=<name>/``; a report that is empty
+    writes no file.  Row counts come from the writes themselves.
+    """
+    manifest: list[tuple[str, str | None, int | None]] = []
+    log = sinks.AuditLog(spark, f"{out_dir}/_audit")
+    for name, df in versions.items():
+        vdir = f"{out_dir}/version={name}"
+        _, n = sinks.write_csv(df, vdir, f"{name}_cleaned.csv")
+        manifest.append((f"{name}_cleaned.csv", name, n))
+        rep = version_reports(df)
+        names = [f.name for f in df.schema.fields]
+        dup_cols = spark.createDataFrame(
+            [("Duplicate Name", c) for c in duplicates.duplicate_column_names(names)], "dtype string, cols string")
+        pairs = duplicates.duplicate_column_values(df, EXCLUDE).select(
+            F.lit("Duplicate Values").alias("dtype"), F.concat_ws(", ", "column_a", "column_b").alias("cols"))
+        dup_cols = dup_cols.unionByName(pairs).select(F.col("dtype").alias("Duplicate Type"),
+                                                      F.col("cols").alias("Column(s)"))
+        for stem, frame in (("missing", rep["missing"]), ("consistency", rep["consistency"]),
+                            ("validity", rep["validity"]), ("uniqueness", rep["uniqueness"]),
+                            ("numeric_profile", rep["numeric_profile"]), ("text_profile", rep["text_profile"]),
+                            ("duplicate_columns", dup_cols)):
+            small = frame.cache()
+            if small.isEmpty():
+                continue
+            _, n = sinks.write_csv(small, vdir, f"{stem}_{name}.csv")
+            manifest.append((f"{stem}_{name}.csv", name, n))
+        log.note(f"scan {name}")
+    summary = score.quality_summary(versions, EXCLUDE).cache()
+    _, n = sinks.write_csv(summary, out_dir, "quality_summary.csv")
+    manifest.append(("quality_summary.csv", None, n))
+    _, n = sinks.write_csv(summary.select("version", F.col("data_health_score").alias("health_score")), out_dir,
+                           "health_scores.csv")
+    manifest.append(("health_scores.csv", None, n))
+    names = list(versions)
+    diffs = None
+    for old, new in zip(names, names[1:]):
+        d = drift.version_drift(versions[old], versions[new], old, new, ORDER)
+        diffs = d if diffs is None else diffs.unionByName(d)
+    if diffs is not None:
+        sinks.write_json_lines(diffs, out_dir, "schema_diffs.json")
+        manifest.append(("schema_diffs.json", None, None))
+    sinks.write_csv(log.read(), out_dir, "transformation_log.csv")
+    manifest.append(("transformation_log.csv", None, None))
+    return spark.createDataFrame(manifest, "artifact string, version string, rows bigint")
+
+
+def report_bundle_export(spark, tables_dir, out_dir: str | None = None):
+    versions = {RECORDS: records(spark, tables_dir), SNAPSHOT: snapshot(spark, tables_dir)}
+    return export_bundle(spark, versions, out_dir or run_dir(spark, "report_bundle_export"))

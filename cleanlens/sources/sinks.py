@@ -100,3 +100,19 @@ class AuditLog:
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(AUDIT_SCHEMA).parquet(self.path)
+
+    def note(self, action: str) -> None:
+        """Log an analysis step that changes no rows."""
+        self.step += 1
+        row = [(self.step, action, None, None, None, None, None, json.dumps({"action": action}),
+                _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))]
+        df = self.spark.createDataFrame(
+            row, "step_no int, action string, column string, rows_before bigint, rows_after bigint, dropped bigint, "
+                 "filled bigint, details string, logged_at timestamp_ntz")
+        df.withColumn("logged_at", F.col("logged_at").cast("timestamp")).write.mode("append").parquet(self.path)
+
+
+def write_then_read(df: DataFrame, base: str, name: str) -> DataFrame:
+    """Materialise ``df`` as Parquet in the shared folder and read it back,
+    cutting its lineage so a lost executor recomputes nothing upstream."""
+    return df.sparkSession.read.parquet(write_parquet(df, base, name))
