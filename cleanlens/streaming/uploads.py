@@ -39,7 +39,7 @@ def scan_notices(notices: DataFrame, lines: DataFrame) -> DataFrame:
     sub = lines.withColumn("fk", L.file_key(F.col("archive"), F.col("path"))).join(files, "fk", "left_semi").drop("fk")
     present = sub.select(L.file_key(F.col("archive"), F.col("path")).alias("fk")).distinct().withColumn(
         "_present", F.lit(True))
-    rec = L.records(sub).cache()
+    rec = L.records(sub)
     bad = L.unreadable_csv_files(sub, rec).select(L.file_key(F.col("archive"), F.col("path")).alias("fk"), "reason")
     versions = L.manifest(sub, "all", rec)
     cols = L.version_columns(versions)
