@@ -27,6 +27,8 @@ from cleanlens.functions.exprs import (
 from cleanlens.functions.similarity import similarity_at_least
 
 DEFAULT_EXCLUDE = ("row_id",)
+# Every character a row signature can hold: ASCII letters, digits, separator.
+SIGNATURE_ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789_"
 
 
 def exact_subset(df: DataFrame, exclude: Iterable[str] = DEFAULT_EXCLUDE,
@@ -191,14 +193,21 @@ def fuzzy_pairs(sigs: DataFrame, threshold: float = 0.85) -> DataFrame:
     # which row comes first, so a signature pair is scored in both directions
     # when its rows interleave.
     dsig = rows.groupBy("block", "signature").agg(F.min("row_id").alias("first_id"))
-    dsig = dsig.withColumn("len", F.length("signature"))
-    a = dsig.select(F.col("block"), F.col("signature").alias("sa"), F.col("len").alias("la"))
-    b = dsig.select(F.col("block").alias("block_b"), F.col("signature").alias("sb"), F.col("len").alias("lb"))
+    sig = F.col("signature")
+    dsig = dsig.withColumn("len", F.length(sig)).withColumn(
+        "cnt", F.array(*[F.length(sig) - F.length(F.replace(sig, F.lit(ch), F.lit(""))) for ch in SIGNATURE_ALPHABET]))
+    a = dsig.select(F.col("block"), F.col("signature").alias("sa"), F.col("len").alias("la"), F.col("cnt").alias("ca"))
+    b = dsig.select(F.col("block").alias("block_b"), F.col("signature").alias("sb"), F.col("len").alias("lb"),
+                    F.col("cnt").alias("cb"))
     t = float(threshold)
+    # Characters both signatures hold (multiset intersection) bound the
+    # matched characters from above, so this filter loses no pair.
+    common = F.aggregate(F.zip_with("ca", "cb", lambda x, y: F.least(x, y)), F.lit(0), lambda acc, x: acc + x)
     cand = a.join(
         b,
         (a["block"] == b["block_b"]) & (a["sa"] != b["sb"])
-        & (F.least("la", "lb") * F.lit(2.0) >= F.lit(t) * (F.col("la") + F.col("lb"))),
+        & (F.least("la", "lb") * F.lit(2.0) >= F.lit(t) * (F.col("la") + F.col("lb")))
+        & (common * F.lit(2.0) >= F.lit(t) * (F.col("la") + F.col("lb"))),
         "inner",
     )
     scored = cand.withColumn("sim", similarity_at_least(F.col("sa"), F.col("sb"), t)).filter(
