@@ -25,6 +25,7 @@ from cleanlens.functions.exprs import (
     text_form,
 )
 from cleanlens.functions.similarity import similarity_at_least
+from cleanlens.operators.components import connected_components
 
 DEFAULT_EXCLUDE = ("row_id",)
 # Every character a row signature can hold: ASCII letters, digits, separator.
@@ -229,36 +230,6 @@ def fuzzy_pairs(sigs: DataFrame, threshold: float = 0.85) -> DataFrame:
         round_half_up(F.col("sim"), 3).alias("similarity"))
 
 
-def connected_components(edges: DataFrame, checkpoint_every: int = 4, max_iter: int = 100) -> DataFrame:
-    """Connected components of an undirected graph given as ``(src, dst)``.
-
-    Min-label propagation with pointer jumping, each round a pair of joins
-    on the vertex id; lineage is cut with ``checkpoint()`` every few rounds,
-    so a lost executor recomputes at most those rounds.  Returns
-    ``(vertex, component)`` with component = the smallest vertex id.
-    """
-    e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
-    und = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-    labels = und.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("label")).withColumnRenamed("u", "vertex")
-    for it in range(max_iter):
-        # Each vertex takes the smallest label among its neighbours.
-        nb = und.join(labels.withColumnRenamed("vertex", "v"), "v").groupBy("u").agg(F.min("label").alias("nl"))
-        step = labels.join(nb.withColumnRenamed("u", "vertex"), "vertex", "left").select(
-            "vertex", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        # Pointer jumping: follow the label's own label.
-        jump = step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.vertex"), "left").select(
-            F.col("s.vertex").alias("vertex"),
-            F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"))
-        if (it + 1) % checkpoint_every == 0:
-            jump = jump.checkpoint()
-        changed = jump.join(labels.withColumnRenamed("label", "old"), "vertex").filter(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jump
-        if changed == 0:
-            break
-    return labels.select(F.col("vertex"), F.col("label").alias("component"))
-
-
 def fuzzy_clusters(pairs: DataFrame) -> DataFrame:
     """``(row_id, cluster_id, cluster_size)`` from kept fuzzy pairs."""
     comp = connected_components(pairs.select(F.col("left_row_id").alias("src"), F.col("right_row_id").alias("dst")))
