@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanlens.llm import common, exactdup, language, licenses, mixing, neardup, packing, quality, toxicity
+from cleanlens.llm import common, exactdup, language, licenses, mixing, neardup, packing, quality, repeats, toxicity, vectors
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,3 +71,14 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = N
 def license_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that whole documents or single lines of them consist of."""
     return licenses.find_licenses(common.documents(spark, folder), licenses.known_digests(spark))
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats elsewhere, and the digest of what stays."""
+    docs = repeats.without_repeats(common.documents(spark, folder).select("doc_id", "text"))
+    return docs.select("doc_id", "kept.n_words", "kept.n_removed", exactdup.digest(F.col("kept.text")).alias("kept_sha256"))
+
+
+def vector_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of all embeddings that are alike within their label."""
+    return vectors.linked_vectors(spark.read.parquet(os.path.join(folder, "embeddings.parquet")))
