@@ -49,11 +49,12 @@ def ranked(df: DataFrame, keys: list[str], order: list[str], name: str, job: str
 
     Rows are dealt out by ranges of keys and order together, and each range
     counts from the sum of the ranges before it, so that a key with most of
-    the rows is still numbered by many tasks. Give only narrow columns.
+    the rows is still numbered by many tasks. Give only narrow columns: they
+    are written before the ranges are drawn, which reads them twice.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     part = fresh_name(df, "range_no")
-    dealt = written(df.repartitionByRange(n, *keys, *order).withColumn(part, F.spark_partition_id()), job)
+    dealt = written(written(df, job).repartitionByRange(n, *keys, *order).withColumn(part, F.spark_partition_id()), job)
     before = fresh_name(dealt, "rows_before")
     sizes = dealt.groupBy(*keys, part).agg(F.count(F.lit(1)).alias(before))
     earlier = Window.partitionBy(*keys).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)

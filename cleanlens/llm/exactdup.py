@@ -21,6 +21,8 @@ STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
+    # Many small stores: each would set aside several MB of disk before it holds anything.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
@@ -56,39 +58,36 @@ def stream_digests(rows: DataFrame, state: str) -> DataFrame:
     return updates.groupBy("digest").agg(F.max(F.struct("n", "last")).alias("g")).select("digest", "g.n", "g.last")
 
 
-def with_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with a struct column ``same``: the group of rows whose text is equal byte for byte.
+def grouped(docs: DataFrame, row: str, key: str = "doc_id", text: str = "text") -> tuple[DataFrame, DataFrame]:
+    """``docs`` as written with a unique row number ``row``, and each row's group of texts equal byte for byte.
 
-    ``same.digest`` is the text's SHA-256, ``same.size`` the number of rows,
-    ``same.keep_id`` the largest ``key`` (null if all are null), and
-    ``same.kept`` is true for exactly one row of a group: of that key, the last
-    one written. Null text equals empty text. Underscores are put before
-    ``same`` if ``docs`` has such a column.
+    The groups have narrow rows: ``row, key, digest, size, keep_id, kept``.
+    ``digest`` is the text's SHA-256, ``size`` the number of rows, ``keep_id``
+    the largest ``key`` (null if all are null), and ``kept`` is true for exactly
+    one row of a group: of that key, the last one written. Null text equals empty text.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "exact-duplicates")
-    body = F.coalesce(F.col(text), F.lit(""))
-    mark = common.fresh_name(docs, "same")
-    docs.withColumn(mark, F.struct(digest(F.col(text)).alias("digest"), F.xxhash64(body).alias("check"),
-                                   F.monotonically_increasing_id().alias("row"))).write.parquet(f"{folder}/rows")
+    body, mark = F.coalesce(F.col(text), F.lit("")), common.fresh_name(docs, "text_digest")
+    docs.withColumn(row, F.monotonically_increasing_id()).withColumn(
+        mark, F.struct(digest(F.col(text)).alias("digest"), F.xxhash64(body).alias("check"))).write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
-    arriving = spark.readStream.schema(rows.schema).parquet(f"{folder}/rows").select(
-        F.col(mark)["digest"].alias("digest"), F.col(key).alias("id"), F.col(mark)["row"].alias("locator"))
-    hits = stream_digests(arriving, f"{folder}/state").filter("n > 1").select(F.col("digest").alias("hit"))
-    equal = rows.join(hits, F.col(mark)["digest"] == F.col("hit"), "left_semi").groupBy(
-        F.col(mark)["digest"].alias("digest"), body.alias("body")).agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.struct(F.col(key).alias("id"), F.col(mark)["row"].alias("row"))).alias("last"))
-    equal = equal.select("digest", F.xxhash64("body").alias("check"), "n", "last").alias("g")
-    found = rows.alias("r").join(equal, (F.col(f"r.{mark}.digest") == F.col("g.digest")) & (
-        F.col(f"r.{mark}.check") == F.col("g.check")), "left")
-    alone = F.col("g.n").isNull()
-    return found.select(*[F.col(f"r.{c}") for c in docs.columns], F.struct(
-        F.col(f"r.{mark}.digest").alias("digest"), F.coalesce("g.n", F.lit(1)).alias("size"),
-        F.when(alone, F.col(f"r.{key}")).otherwise(F.col("g.last.id")).alias("keep_id"),
-        (alone | (F.col("g.last.row") == F.col(f"r.{mark}.row"))).alias("kept")).alias(mark))
+    narrow = lambda df: df.select(f"{mark}.*", F.col(key).alias("id"), F.col(row).alias("row"))
+    arriving = narrow(spark.readStream.schema(rows.schema).parquet(f"{folder}/rows"))
+    hits = stream_digests(arriving.select("digest", "id", F.col("row").alias("locator")), f"{folder}/state").filter("n > 1")
+    suspects = rows.select(F.col(f"{mark}.digest").alias("digest"), body.alias("body"), F.struct(
+        F.col(key).alias("id"), F.col(row).alias("row")).alias("last")).join(hits.select("digest"), "digest", "left_semi")
+    equal = suspects.groupBy("digest", "body").agg(F.count(F.lit(1)).alias("n"), F.max("last").alias("last"))
+    equal = equal.select("digest", F.xxhash64("body").alias("check"), "n", "last")
+    alone = F.col("n").isNull()
+    groups = narrow(rows).join(equal, ["digest", "check"], "left").select(
+        F.col("row").alias(row), F.col("id").alias(key), "digest", F.coalesce("n", F.lit(1)).alias("size"),
+        F.when(alone, F.col("id")).otherwise(F.col("last.id")).alias("keep_id"), (alone | (F.col("last.row") == F.col("row"))).alias("kept"))
+    return rows.drop(mark), groups
 
 
 def distinct_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row for each text, that of the largest ``key``; columns stay as they are."""
-    mark = common.fresh_name(docs, "same")
-    return with_groups(docs, key, text).filter(F.col(mark)["kept"]).drop(mark)
+    row = common.fresh_name(docs, "row_no")
+    rows, groups = grouped(docs, row, key, text)
+    return rows.join(groups.filter("not kept").select(row), row, "left_anti").drop(row)

@@ -47,9 +47,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of equal texts that each document belongs to, and whether it is the one that stays."""
-    docs = exactdup.with_groups(common.documents(spark, folder).select("doc_id", "text"))
-    return docs.select("doc_id", "same.keep_id", F.col("same.size").alias("group_size"), "same.kept",
-                       F.col("same.digest").alias("text_sha256"))
+    _, groups = exactdup.grouped(common.documents(spark, folder).select("doc_id", "text"), "row_no")
+    return groups.select("doc_id", "keep_id", F.col("size").alias("group_size"), "kept", F.col("digest").alias("text_sha256"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -138,13 +137,13 @@ def predict(model: LanguageModel, text: Column) -> Column:
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
-    def answers(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang string, score double")
+    def answers(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
         names = np.array([*model.languages, UNDETERMINED], dtype=object)
         for texts in batches:
             langs, scores = [np.zeros(0, object)], [np.zeros(0)]
-            for n, batch, row in windows(pa.array(texts, pa.string())):
+            for n, batch, row in windows(texts):
                 total, parts = np.zeros((n, max(len(model.languages), 1))), np.maximum(np.bincount(row, minlength=n), 1)
                 for k in range(0, len(batch) if model.languages else 0, 64):
                     found = model.log_probabilities(batch[k:k + 64])
@@ -153,7 +152,7 @@ def predict(model: LanguageModel, text: Column) -> Column:
                 best = share.argmax(1) if model.languages else np.full(n, -1)
                 langs.append(names[best])
                 scores.append(share.max(1) if model.languages else np.zeros(n))
-            yield pd.DataFrame({"lang": np.concatenate(langs), "score": np.concatenate(scores)})
+            yield pa.StructArray.from_arrays([pa.array(np.concatenate(langs), pa.string()), pa.array(np.concatenate(scores))], ["lang", "score"])
 
     nothing = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     return F.when(text.rlike(r"\p{L}"), answers(text)).otherwise(nothing)

@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,9 +108,9 @@ def train_pairs(features: np.ndarray, labels: np.ndarray, pairs: int = 100_000,
 def fit(labelled: DataFrame, text: str = "text", label: str = "y", key: str = "doc_id",
         max_rows: int = 20_000) -> QualityModel:
     """Learn from at most ``max_rows`` labelled rows, chosen by a hash of ``key``; rows without a label are left out."""
-    @F.pandas_udf("array<double>")
-    def features(batch: pd.Series) -> pd.Series:
-        return pd.Series(list(text_features(pa.array(batch, pa.string()))))
+    @F.arrow_udf("array<double>")
+    def features(texts: pa.Array) -> pa.Array:
+        return pa.array(list(text_features(texts)), pa.list_(pa.float64()))
 
     rows = common.bounded_sample(labelled.filter(F.col(label).isNotNull()), key, max_rows)
     got = rows.select(features(F.col(text)).alias("f"), F.col(label).cast("double").alias("y"),
@@ -124,9 +123,9 @@ def score(model: QualityModel, text: Column) -> Column:
     """0 to 1, higher for better documents; at 0.5 the strength equals the cut. Null counts as an empty text."""
     shared = SparkSession.active().sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series(shared.value.scores(text_features(pa.array(batch, pa.string()))))
+    @F.arrow_udf("double")
+    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array(shared.value.scores(text_features(texts)))
 
     return scores(text)

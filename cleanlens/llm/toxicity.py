@@ -11,7 +11,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -98,14 +97,14 @@ def train_ftrl(rows: list[np.ndarray], labels: np.ndarray, alpha: float = 1.0, b
 
 
 def fit(labelled: DataFrame, text: str = "text", label: str = "y", key: str = "doc_id",
-        max_rows: int = 12_000) -> ToxicityModel:
+        max_rows: int = 8_000) -> ToxicityModel:
     """Learn from at most ``max_rows`` labelled rows, chosen by a hash of ``key``.
 
     Rows without a label are left out; with no rows at all every text scores 0.5 or less.
     """
-    @F.pandas_udf("array<int>")
-    def features(batch: pd.Series) -> pd.Series:
-        return pd.Series([x.astype(np.int32) for x in text_features(pa.array(batch, pa.string()))])
+    @F.arrow_udf("array<int>")
+    def features(texts: pa.Array) -> pa.Array:
+        return pa.array([x.astype(np.int32) for x in text_features(texts)], pa.list_(pa.int32()))
 
     rows = common.bounded_sample(labelled.filter(F.col(label).isNotNull()), key, max_rows)
     got = rows.select(features(F.col(text)).alias("f"), F.col(label).cast("double").alias("y"),
@@ -119,12 +118,11 @@ def score(model: ToxicityModel, text: Column) -> Column:
     """Probability that the whole text is toxic; null and wordless texts get the bias alone."""
     shared = SparkSession.active().sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         weights, bias = shared.value.dense(), shared.value.bias
         for batch in batches:
-            total = logits(weights, bias, pa.array(batch, pa.string()))
-            yield pd.Series(1 / (1 + np.exp(-np.clip(total, -35, 35))))
+            yield pa.array(1 / (1 + np.exp(-np.clip(logits(weights, bias, batch), -35, 35))))
 
     return scores(text)
 
