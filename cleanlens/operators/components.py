@@ -15,7 +15,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour, then its smaller ones too, until all edges point from a vertex
     to the smallest of its component. The number of rounds grows with the
     logarithm of the longest path; no round limit applies. Vertices of a
-    component are never gathered: a round is a minimum and a join by vertex.
+    component are never gathered: a round is a minimum and a join by vertex,
+    and minima are checkpointed first, so that Spark can split a hub's edges.
     """
     checkpoint_root(edges.sparkSession)
     links = edges.filter(F.col("src") != F.col("dst")).select(
@@ -23,9 +24,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = None
     while True:
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        links = both.filter("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        lowest = links.groupBy("u").agg(F.min("v").alias("m"))
+        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")).checkpoint()
+        links = both.filter("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct().checkpoint()
+        lowest = links.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
         near = links.join(lowest, "u")
         links = near.filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
             lowest.select("u", F.col("m").alias("v"))).distinct().checkpoint()
