@@ -22,7 +22,11 @@ def fresh_name(df: DataFrame, name: str) -> str:
 
 
 def written(df: DataFrame, job: str) -> DataFrame:
-    """``df`` as a table in the shared working folder, read again: work behind it is never repeated."""
+    """``df`` as a table in the shared working folder, read again: work behind it is never repeated.
+
+    Sums by a key are written before they are joined back to rows of that key:
+    Spark can then split the rows of a hot key over many tasks.
+    """
     path = os.path.join(run_dir(df.sparkSession, job), "table")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -55,7 +55,8 @@ def stream_digests(rows: DataFrame, state: str) -> DataFrame:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     updates = spark.read.schema(groups.schema).parquet(found)
-    return updates.groupBy("digest").agg(F.max(F.struct("n", "last")).alias("g")).select("digest", "g.n", "g.last")
+    latest = updates.groupBy("digest").agg(F.max(F.struct("n", "last")).alias("g"))
+    return common.written(latest.select("digest", "g.n", "g.last"), "exact-duplicates")
 
 
 def grouped(docs: DataFrame, row: str, key: str = "doc_id", text: str = "text") -> tuple[DataFrame, DataFrame]:
@@ -77,7 +78,7 @@ def grouped(docs: DataFrame, row: str, key: str = "doc_id", text: str = "text")
     hits = stream_digests(arriving.select("digest", "id", F.col("row").alias("locator")), f"{folder}/state").filter("n > 1")
     suspects = rows.select(F.col(f"{mark}.digest").alias("digest"), body.alias("body"), F.struct(
         F.col(key).alias("id"), F.col(row).alias("row")).alias("last")).join(hits.select("digest"), "digest", "left_semi")
-    equal = suspects.groupBy("digest", "body").agg(F.count(F.lit(1)).alias("n"), F.max("last").alias("last"))
+    equal = common.written(suspects, "exact-duplicates").groupBy("digest", "body").agg(F.count(F.lit(1)).alias("n"), F.max("last").alias("last"))
     equal = equal.select("digest", F.xxhash64("body").alias("check"), "n", "last")
     alone = F.col("n").isNull()
     groups = narrow(rows).join(equal, ["digest", "check"], "left").select(

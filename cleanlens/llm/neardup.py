@@ -116,12 +116,12 @@ def similarity(a: pa.Array, b: pa.Array) -> np.ndarray:
 def candidate_pairs(sketched: DataFrame) -> DataFrame:
     """Pairs ``a < b`` of ``no`` that share a bucket with one of its two centres."""
     members = sketched.select("no", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    shared = common.written(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "near-duplicates")
     members = common.written(members.join(shared, "bucket"), "near-duplicates")
     company = members.groupBy("no").agg(F.sum("n").alias("company"))
     centres = members.join(company, "no").groupBy("bucket").agg(
         F.max(F.struct("company", "no"))["no"].alias("most"), F.min(F.struct(F.xxhash64("bucket", "no"), "no"))["no"].alias("any"))
-    pairs = members.join(centres, "bucket").select("no", F.explode(F.array_distinct(F.array("most", "any"))).alias("centre"))
+    pairs = members.join(common.written(centres, "near-duplicates"), "bucket").select("no", F.explode(F.array_distinct(F.array("most", "any"))).alias("centre"))
     return pairs.filter("no != centre").select(F.least("no", "centre").alias("a"), F.greatest("no", "centre").alias("b")).distinct()
 
 

@@ -25,27 +25,32 @@ from cleanlens.llm import common, words
 
 WINDOW = 35
 ANCHOR = 10
-#: Anchors with more different pieces than this are cut into single windows, which are counted by hash.
+#: Pieces of anchors with more different ones than this are cut again by longer anchors, and what is
+#: still shared then is counted by the hashes of its windows.
 MOST_PIECES = 200
+LONG_ANCHOR = 24
 U = words.U
 
 
-def pieces(hashes: np.ndarray, rows: np.ndarray) -> dict[str, np.ndarray]:
-    """Runs of windows with one anchor: ``row, first, windows`` (first word and number of windows), ``anchor, content``."""
+def pieces(hashes: np.ndarray, rows: np.ndarray, size: int = ANCHOR) -> dict[str, np.ndarray]:
+    """Runs of windows with one anchor: ``row, first, windows`` (first word and number of windows), ``anchor, content``.
+
+    An anchor has ``size`` words.
+    """
     n = len(hashes) - WINDOW + 1
     if n <= 0:
         return {k: np.zeros(0, np.int64) for k in ("row", "first", "windows", "anchor", "content")}
-    grams = np.zeros(len(hashes) - ANCHOR + 1, U)
-    for k in range(ANCHOR):
+    grams = np.zeros(len(hashes) - size + 1, U)
+    for k in range(size):
         grams = grams * U(words.BASE) + hashes[k:k + len(grams)]
     grams = words.mix(grams)
     low = U((1 << 24) - 1)
     ordered = (grams & ~low) | (np.arange(len(grams), dtype=U) & low)
     span = 1
     least = ordered
-    while 2 * span <= WINDOW - ANCHOR + 1:
+    while 2 * span <= WINDOW - size + 1:
         least, span = np.minimum(least[:-span], least[span:]), 2 * span
-    rest = WINDOW - ANCHOR + 1 - span
+    rest = WINDOW - size + 1 - span
     least = np.minimum(least[:n], least[rest:rest + n])
     whole = rows[:n] == rows[WINDOW - 1:]
     new = np.r_[True, (least[1:] != least[:-1]) | ~whole[:-1]] & whole
@@ -171,8 +176,28 @@ def judged_by_automata(contested: DataFrame) -> DataFrame:
     return ordered.mapInArrow(shard, "text_id binary, first int, windows int")
 
 
+def recut(crowded: DataFrame) -> DataFrame:
+    """Pieces cut by anchors of ``LONG_ANCHOR`` words; those whose new anchor is unique are left out."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = [np.frombuffer(raw, U) for raw in batch["words"].to_pylist()]
+            flat, rows = np.concatenate([*hashes, np.zeros(0, U)]), np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
+            found = pieces(flat, rows, LONG_ANCHOR)
+            owner = pa.array(found["row"])
+            parts = [hashes[r][f:f + n + WINDOW - 1].tobytes() for r, f, n in zip(found["row"], found["first"], found["windows"])]
+            first = batch["first"].take(owner).to_numpy() + found["first"]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(found["anchor"]), batch["text_id"].take(owner), pa.array(first.astype(np.int32)), batch["n"].take(owner), pa.array(parts, pa.binary())],
+                ["anchor", "text_id", "first", "n", "words"])
+
+    parts = crowded.select("text_id", "first", "n", "words").mapInArrow(cut, "anchor long, text_id binary, first int, n long, words binary")
+    parts = common.written(parts, "repeated-passages")
+    shared = common.written(parts.groupBy("anchor").agg(F.sum("n").alias("total")).filter("total > 1").select("anchor"), "repeated-passages")
+    return parts.join(shared, "anchor")
+
+
 def judged_by_hash(contested: DataFrame) -> DataFrame:
-    """The same for anchors with very many pieces: single windows are counted by anchor and hash."""
+    """The same for pieces of which an anchor may have any number: single windows are counted by anchor and hash."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owner, place, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
@@ -189,6 +214,7 @@ def judged_by_hash(contested: DataFrame) -> DataFrame:
 
     single = contested.select("anchor", "text_id", "first", "n", "words").mapInArrow(
         split, "anchor long, window long, text_id binary, first int, n long")
+    single = common.written(single, "repeated-passages")
     often = single.groupBy("anchor", "window").agg(F.sum("n").alias("total")).filter("total > 1")
     return single.filter("n = 1").join(often, ["anchor", "window"]).select("text_id", "first", F.lit(1).alias("windows"))
 
@@ -217,17 +243,18 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     """``text_id, first, windows``: runs of repeated windows in rows of ``text_id, text``; a run may be given more than once."""
     found = piece_table(docs)
     anchors = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("content") == F.max("content")).alias("alike")).filter("n > 1")
-    shared = common.written(found.join(anchors.select("anchor", "alike"), "anchor"), "repeated-passages")
+    anchors = common.written(anchors.select("anchor", "alike"), "repeated-passages")
+    shared = common.written(found.join(anchors, "anchor"), "repeated-passages")
     differ = shared.filter("not alike")
     contents = differ.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("text_id", "first", "windows")).alias("at"))
     contents = common.written(contents.select("anchor", "content", "n", "at.*"), "repeated-passages")
-    crowded = contents.groupBy("anchor").agg((F.count(F.lit(1)) > MOST_PIECES).alias("crowded"))
+    crowded = common.written(contents.groupBy("anchor").agg((F.count(F.lit(1)) > MOST_PIECES).alias("crowded")), "repeated-passages")
     judged = common.written(with_words(docs, contents.drop("content").join(crowded, "anchor")), "repeated-passages")
     often = contents.filter("n > 1").select("anchor", "content")
     place = ["text_id", "first", "windows"]
     return shared.filter("alike").select(place).unionByName(differ.join(often, ["anchor", "content"]).select(place)).unionByName(
-        judged_by_automata(judged.filter("not crowded"))).unionByName(judged_by_hash(judged.filter("crowded")))
+        judged_by_automata(judged.filter("not crowded"))).unionByName(judged_by_hash(recut(judged.filter("crowded"))))
 
 
 def without_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
