@@ -185,10 +185,10 @@ def duplicate_column_values(tcells: DataFrame, columns: DataFrame, versions: Dat
     """
     fp = tcells.groupBy("version", "position").agg(
         F.count_if(F.col("text").isNull()).alias("z"),
-        F.coalesce(F.sum(F.xxhash64("text").cast("decimal(20,0)")), F.lit(0).cast("decimal(30,0)")).alias("h"))
+        F.coalesce(F.sum(F.xxhash64("text").cast("decimal(38,0)")), F.lit(0).cast("decimal(38,0)")).alias("h"))
     cols = columns.join(fp, ["version", "position"], "left").select(
         "version", "position", "column", F.coalesce("z", F.lit(0)).alias("z"),
-        F.coalesce("h", F.lit(0).cast("decimal(30,0)")).alias("h"))
+        F.coalesce("h", F.lit(0).cast("decimal(38,0)")).alias("h"))
     a = cols.select("version", F.col("position").alias("position_a"), F.col("column").alias("column_a"), "z", "h")
     b = cols.select("version", F.col("position").alias("position_b"), F.col("column").alias("column_b"), "z", "h")
     cand = a.join(b, ["version", "z", "h"]).filter(F.col("position_a") < F.col("position_b")).select(

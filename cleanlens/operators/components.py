@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cleanlens.session import checkpoint_root
+from cleanlens.session import written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,20 +16,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     to the smallest of its component. The number of rounds grows with the
     logarithm of the longest path; no round limit applies. Vertices of a
     component are never gathered: a round is a minimum and a join by vertex,
-    and minima are checkpointed first, so that Spark can split a hub's edges.
+    and minima are written first, so that Spark can split a hub's edges.
     """
-    checkpoint_root(edges.sparkSession)
-    links = edges.filter(F.col("src") != F.col("dst")).select(
-        F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct().checkpoint()
+    keep = lambda df: written(df, "components")
+    links = keep(edges.filter(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct())
     before = None
     while True:
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")).checkpoint()
-        links = both.filter("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct().checkpoint()
-        lowest = links.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
+        lowest = keep(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")))
+        links = keep(both.filter("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        lowest = keep(links.groupBy("u").agg(F.min("v").alias("m")))
         near = links.join(lowest, "u")
-        links = near.filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
-            lowest.select("u", F.col("m").alias("v"))).distinct().checkpoint()
+        links = keep(near.filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
+            lowest.select("u", F.col("m").alias("v"))).distinct())
         state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before:
             break

@@ -69,7 +69,7 @@ def duplicates_exact(df: DataFrame, exclude: Iterable[str] = DEFAULT_EXCLUDE,
     return j.select(
         F.col("dup").cast("bigint").alias("duplicate_rows_count"),
         pct.cast("double").alias("duplicate_rows_percent"),
-        F.lit(used).alias("subset_used"),
+        F.when(F.col("n") == 0, F.lit("ALL")).otherwise(F.lit(used)).alias("subset_used"),
     )
 
 
@@ -128,7 +128,7 @@ def duplicate_column_values(df: DataFrame, exclude: Iterable[str] = DEFAULT_EXCL
     fp_aggs = [F.count(F.lit(1)).alias("n")]
     for i, _, _ in cols:
         fp_aggs.append(F.count_if(texts[i].isNull()).alias(f"z{i}"))
-        fp_aggs.append(F.sum(F.xxhash64(texts[i]).cast("decimal(20,0)")).alias(f"h{i}"))
+        fp_aggs.append(F.sum(F.xxhash64(texts[i]).cast("decimal(38,0)")).alias(f"h{i}"))
     fp = pdf.agg(*fp_aggs).collect()[0]
     cand = []
     for a in range(len(cols)):

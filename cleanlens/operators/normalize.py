@@ -91,7 +91,7 @@ def parse_date_text(c: Column) -> Column:
 
         ts = F.try_make_timestamp_ntz(g(groups[0]), g(groups[1]), g(groups[2]), g(groups[3]), g(groups[4]),
                                       g(groups[5]).cast("decimal(16,6)"))
-        parts.append(F.when(s.rlike(pattern), ts))
+        parts.append(F.when(s.rlike(pattern) & (g(groups[5]) < 60), ts))
     return F.coalesce(*parts)
 
 

@@ -28,6 +28,7 @@ from cleanlens.functions.exprs import (
 )
 from cleanlens.operators.checks import counters, distinct_counts
 from cleanlens.operators.stats import approx_medians, exact_medians
+from cleanlens.session import written
 
 DEFAULT_EXCLUDE = ("row_id",)
 
@@ -110,13 +111,15 @@ def global_rank(df: DataFrame, order_col: str, partitions: int | None = None) ->
 
     Range-partition on the order column, sort within partitions and number
     rows locally; a tiny per-partition count table (one row per partition,
-    broadcast) supplies each partition's offset.  No single-task window.
+    broadcast) supplies each partition's offset.  No single-task window.  The
+    numbered rows are written once: ranges drawn a second time may differ.
     """
     spark = df.sparkSession
     p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     r = df.repartitionByRange(p, F.col(order_col)).sortWithinPartitions(order_col)
     r = r.withColumn("_mid", F.monotonically_increasing_id())
     r = r.withColumn("_pid", F.shiftright("_mid", 33)).withColumn("_off", F.col("_mid").bitwiseAND((1 << 33) - 1))
+    r = written(r, "global-rank")
     sizes = r.groupBy("_pid").agg(F.count(F.lit(1)).alias("_sz"))
     from pyspark.sql import Window
 
@@ -132,13 +135,13 @@ def missingness_matrix(df: DataFrame, order_col: str = "row_id", buckets: int =
     excl = list(exclude) if exclude is not None else [order_col]
     cols = data_columns(df, excl)
     pdf = by_position(df)
-    opos = df.columns.index(order_col)
-    ranked = global_rank(pdf, f"_c{opos}")
+    pdf = pdf.select(F.col(f"_c{df.columns.index(order_col)}").alias("_order"), *[missing(F.col(f"_c{i}"), dt).alias(f"_m{i}") for i, _, dt in cols])
+    ranked = global_rank(pdf, "_order")
     n = pdf.agg(F.count(F.lit(1)).alias("_n"))
     b = ranked.crossJoin(F.broadcast(n)).withColumn(
         "row_bucket", F.floor((F.col("_rank") - 1) * F.lit(buckets) / F.col("_n")).cast("int"))
     agg = b.groupBy("row_bucket").agg(F.count(F.lit(1)).alias("rows"),
-                                      *[F.count_if(missing(F.col(f"_c{i}"), dt)).alias(f"m{i}") for i, _, dt in cols])
+                                      *[F.count_if(f"_m{i}").alias(f"m{i}") for i, _, dt in cols])
     structs = [F.struct(F.lit(name).alias("column"), F.col(f"m{i}").cast("bigint").alias("missing")) for i, name, _ in cols]
     long = agg.select("row_bucket", "rows", F.inline(F.array(*structs)))
     return long.select("row_bucket", "column", F.col("rows").cast("bigint"), "missing",

@@ -1,16 +1,14 @@
 """Order statistics that stay exact without holding a column in one buffer.
 
-``exact_medians`` brackets each median between two approximate quantiles
-(one aggregate pass), counts the values below and inside the bracket (a
-second pass), then reads only the bracket's few values in order with a
-top-k.  The bracket holds about ``6 / accuracy`` of the values, checked
-against ``max_bracket`` before anything is read; if a bracket misses or is
-too wide the column falls back to Spark's exact percentile.
+The value of a given rank is bracketed between two approximate quantiles, the
+values below and inside the bracket are counted, and the bracket is narrowed
+again in the same way until it is small or holds a single value.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +17,17 @@ ACCURACY = 10000
 MAX_BRACKET = 200_000
 
 
+@dataclass
+class _Bracket:
+    """Where the value of ``rank`` lies among a column's values; ``rank`` counts within the bracket."""
+
+    column: str
+    rank: int
+    size: int
+    inside: Column
+    value: float | None = None
+
+
 def exact_medians(df: DataFrame, items: Sequence[tuple[str, Column]], accuracy: int = ACCURACY,
                   max_bracket: int = MAX_BRACKET) -> dict[str, float | None]:
     """Exact median (mean of the two middle values for even counts) of each
@@ -26,38 +35,35 @@ def exact_medians(df: DataFrame, items: Sequence[tuple[str, Column]], accuracy:
     if not items:
         return {}
     sel = df.select(*[e.cast("double").alias(f"v{j}") for j, (_, e) in enumerate(items)])
-    eps = 3.0 / accuracy
-    first = sel.agg(*[
-        F.struct(F.count(f"v{j}").alias("m"),
-                 F.percentile_approx(f"v{j}", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("q"))
-        .alias(f"s{j}") for j in range(len(items))
-    ]).collect()[0]
-    plan = {}
-    for j in range(len(items)):
-        s = first[f"s{j}"]
-        if s["m"] == 0:
-            continue
-        plan[j] = (s["m"], s["q"][0], s["q"][1])
-    out: dict[str, float | None] = {key: None for key, _ in items}
-    if not plan:
-        return out
-    second = sel.agg(*[
-        F.struct(F.count_if(F.col(f"v{j}") < F.lit(lo)).alias("below"),
-                 F.count_if(F.col(f"v{j}").between(F.lit(lo), F.lit(hi))).alias("inside")).alias(f"c{j}")
-        for j, (_, lo, hi) in plan.items()
-    ]).collect()[0]
-    for j, (m, lo, hi) in plan.items():
-        key = items[j][0]
-        k1, k2 = (m - 1) // 2, m // 2
-        below, inside = second[f"c{j}"]["below"], second[f"c{j}"]["inside"]
-        if below <= k1 and below + inside > k2 and inside <= max_bracket:
-            take = k2 - below + 1
-            vals = [r[0] for r in sel.filter(F.col(f"v{j}").between(F.lit(lo), F.lit(hi)))
-                    .select(f"v{j}").orderBy(f"v{j}").limit(take).collect()]
-            out[key] = (vals[k1 - below] + vals[k2 - below]) / 2.0
-        else:
-            out[key] = sel.agg(F.median(f"v{j}")).collect()[0][0]
-    return out
+    counts = sel.agg(*[F.count(c).alias(c) for c in sel.columns]).collect()[0]
+    middle = {c: sorted({(counts[c] - 1) // 2, counts[c] // 2}) if counts[c] else [] for c in sel.columns}
+    brackets = [_Bracket(c, k, counts[c], F.col(c).isNotNull()) for c in sel.columns for k in middle[c]]
+    while wide := [b for b in brackets if b.value is None and b.size > max_bracket]:
+        _narrow(sel, wide, accuracy)
+    for b in brackets:
+        if b.value is None:
+            b.value = sel.filter(b.inside).select(b.column).orderBy(b.column).offset(b.rank).limit(1).collect()[0][0]
+    found = {c: [b.value for b in brackets if b.column == c] for c in sel.columns}
+    return {key: sum(found[c]) / len(found[c]) if found[c] else None for c, (key, _) in zip(sel.columns, items)}
+
+
+def _narrow(sel: DataFrame, brackets: list[_Bracket], accuracy: int) -> None:
+    """Cut each bracket at two of its own values near the wanted rank, and keep the part that holds the rank."""
+    share = [(b.rank + 0.5) / b.size for b in brackets]
+    cuts = sel.agg(*[F.percentile_approx(F.when(b.inside, F.col(b.column)), [max(0.0, s - 3 / accuracy), min(1.0, s + 3 / accuracy)], accuracy)
+                     for b, s in zip(brackets, share)]).collect()[0]
+    parts = []
+    for b, (lo, hi) in zip(brackets, cuts):
+        v = F.col(b.column)
+        parts.append([b.inside & p for p in (v < lo, v == lo, (v > lo) & (v < hi), (v == hi) & (v > lo), v > hi)])
+    sizes = sel.agg(*[F.count_if(part) for five in parts for part in five]).collect()[0]
+    for i, (b, five) in enumerate(zip(brackets, parts)):
+        for k, size in enumerate(sizes[5 * i:5 * i + 5]):
+            if b.rank < size:
+                b.inside, b.size = five[k], size
+                b.value = {1: cuts[i][0], 3: cuts[i][1]}.get(k)
+                break
+            b.rank -= size
 
 
 def approx_medians(df: DataFrame, items: Sequence[tuple[str, Column]], accuracy: int = ACCURACY) -> dict[str, float | None]:

@@ -27,7 +27,7 @@ from cleanlens.operators.normalize import (
     snake_case,
     unique_names,
 )
-from cleanlens.session import run_dir
+from cleanlens.session import run_dir, written
 from cleanlens.sources import csv_lines as L
 from cleanlens.sources import sinks
 from cleanlens.sources.tables import read_table
@@ -260,7 +260,7 @@ def preprocessed_cells(vs: VersionSet, sample: int = 200, min_share: float = 0.8
     typed = tc.select(
         "version", "record_no", "position", "column", F.col("ftype").alias("type"),
         F.when(F.col("ftype") == "string", F.when(is_str, F.col("sval")).otherwise(F.col("text"))).alias("value_string"),
-        F.when(F.col("ftype") == "bigint", F.when(F.col("_num") == "bigint", num.cast("bigint")).otherwise(
+        F.when(F.col("ftype") == "bigint", F.when(F.col("_num") == "bigint", numeric_text(F.col("sval")).try_cast("bigint")).otherwise(
             F.col("text").try_cast("bigint"))).alias("value_bigint"),
         F.when(F.col("ftype") == "double", F.when(F.col("_num") == "double", num).otherwise(
             C.as_double(F.col("raw")))).alias("value_double"),
@@ -290,7 +290,7 @@ def preprocessed_tcells(p: DataFrame) -> DataFrame:
 
 def preprocess_then_scan(spark, tables_dir):
     vs = VersionSet(lines(spark, tables_dir))
-    p = preprocessed_cells(vs).cache()
+    p = written(preprocessed_cells(vs), "preprocess")
     tc = preprocessed_tcells(p)
     names = standardized_names(vs.columns).select("version", "position", F.col("standardized").alias("column"))
     return C.version_scores(tc, names, vs.versions())

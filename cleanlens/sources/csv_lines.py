@@ -6,12 +6,12 @@ that opens with a double quote runs to its closing quote (``""`` inside is
 one quote) and may span lines; lines empty outside quotes are skipped; the
 first record is the header.
 
-Whether a line break lies inside quotes depends on the parity of the quotes
-before it in the file - a running sum over the file's lines.  A file can be
-huge, so the running sum is computed per chunk of lines (one window task per
-chunk) plus a per-file prefix of chunk totals; no task ever holds a whole
-file.  Fields are split by a comma that has an even number of quotes after
-it, entirely inside the JVM.
+Whether a line break lies inside quotes depends on all lines before it in the
+file.  Each line either sets that state, keeps it or turns it over, whatever
+comes before; the last line that sets it and the turns since then give the
+state.  A file can be huge, so both are running values per chunk of lines (one
+window task per chunk) plus a per-file prefix of chunk totals; no task ever
+holds a whole file.
 """
 
 from __future__ import annotations
@@ -19,11 +19,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cleanlens.functions.csv_text import line_states, quoted_fields
 from cleanlens.functions.rules import CSV_NULL_TOKENS
 from cleanlens.operators.normalize import snake_case, unique_names
 
 CHUNK_LINES = 65536
-SPLIT_PATTERN = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 BOM = "﻿"
 
 
@@ -69,15 +69,9 @@ def clean_lines(lines: DataFrame) -> DataFrame:
                         text.alias("text"))
 
 
-def unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.greatest(F.length(field) - 2, F.lit(0)))
-    quoted = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
 def split_fields(record: Column) -> Column:
-    parts = F.split(record, SPLIT_PATTERN, -1)
-    return F.transform(parts, unquote)
+    quoted = F.contains(record, F.lit('"'))
+    return F.when(quoted, quoted_fields(F.when(quoted, record))).otherwise(F.split(record, ",", -1))
 
 
 def records(lines: DataFrame) -> DataFrame:
@@ -86,9 +80,14 @@ def records(lines: DataFrame) -> DataFrame:
     ``rec_no`` counts from 1 and the header is record 1.
     """
     csv = lines.filter(is_csv_path(F.col("path")))
-    cl = clean_lines(csv).withColumn("q", F.length("text") - F.length(F.replace(F.col("text"), F.lit('"'), F.lit(""))))
-    cl = segmented_prefix(cl, "fk", "line_no", "q", "q_before", "sum", inclusive=False)
-    outside = F.col("q_before") % 2 == 0
+    cl = clean_lines(csv).withColumn("s", line_states(F.when(F.contains("text", F.lit('"')), F.col("text"))))
+    sets, turns = F.col("s.outside") == F.col("s.inside"), F.coalesce(F.col("s.outside") & ~F.col("s.inside"), F.lit(False))
+    cl = cl.withColumn("turn", turns.cast("long"))
+    cl = segmented_prefix(cl, "fk", "line_no", "turn", "turns", "sum", inclusive=True)
+    # The line number, and in the lowest bit the state that the line sets less the turns up to it.
+    cl = cl.withColumn("set", F.when(sets, F.col("line_no") * 2 + (F.col("s.outside").cast("long") + F.col("turns")) % 2))
+    cl = segmented_prefix(cl, "fk", "line_no", "set", "last_set", "max", inclusive=False)
+    outside = (F.coalesce("last_set", F.lit(0)) + F.col("turns") - F.col("turn")) % 2 == 0
     cl = cl.filter(~(outside & (F.col("text") == "")))
     cl = cl.withColumn("_start", F.when(outside, F.col("line_no")))
     cl = segmented_prefix(cl, "fk", "line_no", "_start", "first_line_no", "max", inclusive=True)

@@ -36,7 +36,8 @@ def write_csv(df: DataFrame, base: str, name: str, partition_by: str | None = No
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     w = (observed.write.mode("overwrite").option("header", True).option("escape", '"').option("quoteAll", False)
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-         .option("nullValue", "").option("emptyValue", '""'))
+         .option("nullValue", "").option("emptyValue", '""').option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
     if partition_by:
         w = w.partitionBy(partition_by)
     w.csv(path)
@@ -44,7 +45,8 @@ def write_csv(df: DataFrame, base: str, name: str, partition_by: str | None = No
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    r = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    # A null value that no file holds: only a field without quotes is then null, and "" is an empty text.
+    r = spark.read.option("header", True).option("escape", '"').option("multiLine", True).option("nullValue", "\u0000")
     r = r.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if schema:
         r = r.schema(schema)

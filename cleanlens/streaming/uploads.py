@@ -19,11 +19,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cleanlens.operators import cells as C
 from cleanlens.sources import csv_lines as L
+from cleanlens.sources.tables import read_if_present
 
 RESULT_SCHEMA = ("upload_id bigint, archive string, path string, uploaded_at timestamp_ntz, status string, "
                  "total_rows bigint, total_columns int, overall_missing_score double, duplicate_rows_percent double, "
@@ -59,6 +60,9 @@ def scan_notices(notices: DataFrame, lines: DataFrame) -> DataFrame:
                         "data_health_score")])
 
 
+COMMIT_SCHEMA = "run int, notified_at timestamp_ntz, upload_id bigint"
+
+
 def _write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
     # Overwriting the batch's own folder makes a replayed batch idempotent.
     df.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
@@ -66,11 +70,7 @@ def _write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
 
 def read_results(spark: SparkSession, out_dir: str) -> DataFrame:
     """The scan table: one row per upload_id (the earliest batch wins)."""
-    try:
-        df = spark.read.parquet(out_dir)
-    except Exception:
-        return spark.createDataFrame([], RESULT_SCHEMA)
-    from pyspark.sql import Window
+    df = read_if_present(spark, out_dir, f"{RESULT_SCHEMA}, batch_id int")
 
     w = Window.partitionBy("upload_id").orderBy("batch_id")
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").select(
@@ -107,12 +107,8 @@ def incremental_scan(spark: SparkSession, uploads: DataFrame, lines: DataFrame,
     commits = os.path.join(state_dir, "commits")
     runs = 0
     while max_runs is None or runs < max_runs:
-        try:
-            c = spark.read.parquet(commits)
-            last = c.orderBy(F.col("run").desc()).limit(1).collect()[0]
-            run, point = last["run"] + 1, (last["notified_at"], last["upload_id"])
-        except Exception:
-            run, point = 0, None
+        last = read_if_present(spark, commits, COMMIT_SCHEMA).orderBy(F.col("run").desc()).limit(1).collect()
+        run, point = (last[0]["run"] + 1, (last[0]["notified_at"], last[0]["upload_id"])) if last else (0, None)
         pending = uploads.select(*NOTICE_COLUMNS)
         if point is not None:
             pending = pending.filter((F.col("notified_at") > F.lit(point[0]))
@@ -125,11 +121,12 @@ def incremental_scan(spark: SparkSession, uploads: DataFrame, lines: DataFrame,
         edge_row = edge.collect()[0]["e"]
         if edge_row is None:
             break
-        done = read_results(spark, results).select("upload_id")
+        # A run that stopped before its commit has left results; it writes all of them again.
+        done = read_if_present(spark, results, f"{RESULT_SCHEMA}, batch_id int").filter(F.col("batch_id") < run).select("upload_id")
         new = pending.join(done, "upload_id", "left_anti")
         _write_batch(scan_notices(new, lines), results, run)
         spark.createDataFrame([(run, edge_row["notified_at"], edge_row["upload_id"])],
-                              "run int, notified_at timestamp_ntz, upload_id bigint").write.mode("append").parquet(commits)
+                              COMMIT_SCHEMA).write.mode("append").parquet(commits)
         pending.unpersist()
         runs += 1
     return read_results(spark, results)

@@ -80,3 +80,19 @@ def test_snake_case(raw, std):
 
 def test_unique_names():
     assert unique_names(["a", "a", "a_1", "a"]) == ["a", "a_1", "a_1_1", "a_2"]
+
+
+def test_only_a_quote_that_opens_a_field_quotes(spark):
+    # Made-up upload: inches and other quotes inside unquoted fields, text after a closing quote, an open last field.
+    text = 'item,n\n5" pipe,3\n6" pipe,4\n"a ""b"", c" d,5\nx"y"z,6\n"two\n5"" lines",7\nlast,"8\n\n9'
+    got = L.parse_csv_files(lines_df(spark, {(None, "up/q.csv"): text})).orderBy("record_no").collect()
+    want = [r for r in csv.reader(io.StringIO(text))]
+    assert [list(r["fields"]) for r in got] == want[1:]
+
+
+def test_very_wide_quoted_record(spark):
+    header = ",".join(f"c{i}" for i in range(100_000))
+    record = ",".join(f'"v, {i}"' for i in range(100_000))
+    rec = L.records(lines_df(spark, {(None, "up/wide.csv"): f"{header}\n{record}"})).filter("rec_no = 2")
+    row = rec.selectExpr("size(fields) n", "fields[99999] last").collect()[0]
+    assert (row["n"], row["last"]) == (100_000, "v, 99999")
