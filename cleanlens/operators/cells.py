@@ -79,7 +79,7 @@ def typed_cells(cells: DataFrame, types: DataFrame) -> DataFrame:
             .when(F.col("type") == "double", double_text(as_double(raw)))
             .when(F.col("type") == "boolean", F.lower(raw))
             .otherwise(raw))
-    return j.select("version", "record_no", "position", "column", "type", "is_null", text.alias("text"),
+    return j.select("version", "record_no", "position", "column", "type", "is_null", "raw", text.alias("text"),
                     text.alias("day_text"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cleanlens.functions import rules
 from cleanlens.functions.exprs import col, present, text_form
 from cleanlens.operators import checks, clean, drift, duplicates, normalize, profile, score
-from cleanlens.session import run_dir
+from cleanlens.session import run_dir, written
 from cleanlens.sources import sinks
 from cleanlens.sources.tables import read_table
 
@@ -343,6 +343,30 @@ def audit_log(spark, tables_dir, out_dir: str | None = None):
     return log.read()
 
 
+def clean_customer_table(spark, tables_dir, out_dir: str | None = None):
+    """The export made ready for analysis: missing tokens nulled, dates parsed, repeated rows dropped, gaps filled.
+
+    Writes the cleaned table and a log of the steps, with rows before and after and filled cells.
+    """
+    base = out_dir or run_dir(spark, "clean_customer_table")
+    log = sinks.AuditLog(spark, f"{base}/audit")
+    recs = records(spark, tables_dir)
+    tidy = normalize.normalize_missing(recs).withColumn("balance", F.nanvl("balance", F.lit(None).cast("double")))
+    steps = [("normalize_missing", written(tidy, "clean-customers"))]
+    steps.append(("parse_dates", normalize.parse_dates(steps[-1][1], ["signup_date"])))
+    steps.append(("prepare_data", written(clean.prepare_data(steps[-1][1], ORDER, ID_COLUMNS, ("CustomerIdentifier",)), "clean-customers")))
+    for before, (action, after) in zip([recs, *[df for _, df in steps]], steps):
+        log.record_step(action, None, before, after, filled=None, details={})
+    table = steps[-1][1]
+    for column, strategy in (("city", "mode"), ("balance", "median")):
+        value = clean.impute_value(table, column, strategy)
+        filled = table.filter(F.col(column).isNull()).count() if value is not None else 0
+        after = table if value is None else table.withColumn(column, F.coalesce(column, F.lit(value)))
+        log.record_step("impute_missing", column, table, after, filled, {"strategy": strategy, "value": value})
+        table = after
+    return spark.read.parquet(sinks.write_parquet(table, base, "cleaned"))
+
+
 def duplicates_fuzzy_part(spark, tables_dir, threshold: float = 0.85):
     """Near-duplicate parts: signature of every text column of ``part``,
     blocked on its first six characters, ordered by ``p_partkey``."""

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cleanlens.session import run_dir
+from cleanlens.functions.exprs import round_half_up
+from cleanlens.session import run_dir, written
 from cleanlens.sources.tables import read_table
 from cleanlens.streaming import records as R
 from cleanlens.streaming import uploads as U
@@ -19,7 +21,7 @@ from cleanlens.streaming import uploads as U
 
 def streaming_record_dedup(spark, tables_dir, base: str | None = None):
     base = base or run_dir(spark, "streaming_record_dedup")
-    q = R.dedup_stream(spark, tables_dir, "customer_records.parquet", os.path.join(base, "out"),
+    q = R.dedup_stream(spark, tables_dir, "customer_records", os.path.join(base, "out"),
                        os.path.join(base, "checkpoint"))
     q.awaitTermination()
     return R.read_dedup(spark, os.path.join(base, "out"))
@@ -27,7 +29,7 @@ def streaming_record_dedup(spark, tables_dir, base: str | None = None):
 
 def streaming_quality_windows(spark, tables_dir, base: str | None = None):
     base = base or run_dir(spark, "streaming_quality_windows")
-    q = R.daily_quality_stream(spark, tables_dir, "customer_records.parquet", os.path.join(base, "out"),
+    q = R.daily_quality_stream(spark, tables_dir, "customer_records", os.path.join(base, "out"),
                                os.path.join(base, "checkpoint"))
     q.awaitTermination()
     return spark.read.schema(R.DAILY_SCHEMA).parquet(os.path.join(base, "out"))
@@ -36,7 +38,7 @@ def streaming_quality_windows(spark, tables_dir, base: str | None = None):
 def streaming_upload_scan(spark, tables_dir, base: str | None = None):
     base = base or run_dir(spark, "streaming_upload_scan")
     lines = read_table(spark, tables_dir, "csv_lines")
-    q = U.stream_upload_scan(spark, tables_dir, "uploads.parquet", lines, os.path.join(base, "out"),
+    q = U.stream_upload_scan(spark, tables_dir, "uploads", lines, os.path.join(base, "out"),
                              os.path.join(base, "checkpoint"))
     q.awaitTermination()
     return U.read_results(spark, os.path.join(base, "out"))
@@ -49,3 +51,18 @@ def incremental_upload_scan(spark, tables_dir, state_dir: str | None = None, max
     return U.incremental_scan(spark, uploads, lines, state, max_notices=max_notices).select(
         "upload_id", "archive", "path", "uploaded_at", "status", "total_rows", F.col("total_columns").cast("int"),
         "overall_missing_score", "duplicate_rows_percent", "data_health_score")
+
+
+def dataset_health_trend(spark, tables_dir):
+    """Health score of each scanned upload beside that of the upload before it in the same dataset.
+
+    A dataset is named by its files: up to the first ``_``, or else without the
+    extension. Uploads follow each other by the time they landed, not by their notices.
+    """
+    scans = written(incremental_upload_scan(spark, tables_dir).filter("status = 'scanned'"), "dataset-health-trend")
+    name = F.substring_index("path", "/", -1)
+    dataset = F.when(F.contains(name, F.lit("_")), F.substring_index(name, "_", 1)).otherwise(F.regexp_replace(name, r"\.[^.]*$", ""))
+    before = Window.partitionBy("dataset").orderBy("uploaded_at", "upload_id")
+    scored = scans.select("upload_id", dataset.alias("dataset"), "uploaded_at", F.col("data_health_score").alias("health_score"))
+    scored = scored.withColumn("previous_health_score", F.lag("health_score").over(before))
+    return scored.withColumn("health_change", round_half_up(F.col("health_score") - F.col("previous_health_score")))

@@ -29,7 +29,7 @@ from cleanlens.operators.normalize import (
 )
 from cleanlens.session import run_dir, written
 from cleanlens.sources import csv_lines as L
-from cleanlens.sources import sinks
+from cleanlens.sources import sinks, uploaded_files
 from cleanlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -44,19 +44,19 @@ def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 class VersionSet:
     """The readable CSV versions of some lines, with their cells and types.
 
-    Intermediate tables are cached for the life of the object so that a job
-    deriving several reports parses and types the lines once.
+    Records, cells and types are written once to the shared working folder,
+    so that every report of a job starts from a plain table.
     """
 
     def __init__(self, lines_df: DataFrame, scope: str = "all"):
         self.lines = lines_df
         self.scope = scope
-        self.rec = L.records(lines_df).cache()
-        self.manifest = L.manifest(lines_df, scope, self.rec).cache()
-        self.columns = L.version_columns(self.manifest).cache()
-        self.raw = L.cells(lines_df, self.manifest, self.rec)
-        self.types = C.infer_types(self.raw).cache()
-        self.tcells = C.typed_cells(self.raw, self.types).cache()
+        self.rec = written(L.records(lines_df), "uploads")
+        self.manifest = written(L.manifest(lines_df, scope, self.rec), "uploads")
+        self.columns = L.version_columns(self.manifest)
+        raw = written(L.cells(lines_df, self.manifest, self.rec), "uploads")
+        self.types = written(C.infer_types(raw), "uploads")
+        self.tcells = written(C.typed_cells(raw, self.types), "uploads")
 
     def versions(self) -> DataFrame:
         return self.manifest.select("version", "rows", "cols")
@@ -72,6 +72,22 @@ class VersionSet:
 
 # Parsing and listing ------------------------------------------------------------
 
+def read_uploaded_files(spark, tables_dir, out_dir: str | None = None):
+    """Lines of the files held in table ``upload_files``, written as a table that the jobs here can read."""
+    return write_lines(read_table(spark, tables_dir, "upload_files"), out_dir or run_dir(spark, "read_uploaded_files"))
+
+
+def write_lines(files: DataFrame, out_dir: str) -> DataFrame:
+    """Write table ``csv_lines`` and the list ``unreadable_files`` with reasons below ``out_dir``; return the lines.
+
+    ``files`` has ``file_id, path, content``, as ``uploaded_files.files_in_folder`` gives them for a real folder.
+    """
+    found = written(uploaded_files.entries(files).withColumn("line_id", F.monotonically_increasing_id()), "uploaded-files")
+    sinks.write_parquet(found.filter("reason IS NOT NULL").select("archive", "path", "reason"), out_dir, "unreadable_files")
+    text = found.filter("reason IS NULL").select("line_id", "archive", "path", "line_no", "line")
+    return files.sparkSession.read.parquet(sinks.write_parquet(text, out_dir, f"{LINES}.parquet"))
+
+
 def parse_csv_files(spark, tables_dir):
     return L.parse_csv_files(lines(spark, tables_dir))
 
@@ -161,7 +177,6 @@ def health_score(spark, tables_dir):
 
 def drift_between_versions(vs: VersionSet, sample: int | None = 200, threshold: float = 0.4) -> DataFrame:
     """Each version against the one before it in ``seq`` order."""
-    spark = vs.manifest.sparkSession
     seq = vs.manifest.select("version", "seq", "rows")
     w = Window.orderBy("seq")
     pairs = seq.withColumn("old_version", F.lag("version").over(w)).withColumn("row_old", F.lag("rows").over(w)).filter(
@@ -219,7 +234,6 @@ def drift_between_versions(vs: VersionSet, sample: int | None = 200, threshold:
             "array<struct<old_column:string,new_column:string,score:double>>").alias("renames"),
         F.col("row_old").cast("bigint"), F.col("row_new").cast("bigint"), change.cast("bigint").alias("row_change"),
         pct.cast("double").alias("row_change_percent"))
-    del spark
     return res.withColumn("total_changes", (F.size("columns_added") + F.size("columns_removed")
                                             + F.size("type_changes")).cast("int"))
 
@@ -230,18 +244,21 @@ def version_drift(spark, tables_dir):
 
 # Preprocessing -----------------------------------------------------------------------------
 
-def preprocessed_cells(vs: VersionSet, sample: int = 200, min_share: float = 0.8) -> DataFrame:
-    """Cells after standard names, token nulling, date parsing and numeric
-    conversion: ``(version, record_no, position, column, type, value_*)``."""
+def standard_columns(vs: VersionSet) -> DataFrame:
+    """``(version, position, column)`` with standard names."""
     names = standardized_names(vs.columns).select("version", "position", F.col("standardized").alias("column"))
+    return written(names, "preprocess")
+
+
+def preprocessed_cells(vs: VersionSet, names: DataFrame, sample: int = 200, min_share: float = 0.8) -> DataFrame:
+    """Cells after standard ``names``, token nulling, date parsing and numeric
+    conversion: ``(version, record_no, position, column, type, value_*)``."""
     tc = vs.tcells.drop("column").join(names, ["version", "position"])
-    raw = vs.raw.select("version", "record_no", "position", "raw")
-    tc = tc.join(raw, ["version", "record_no", "position"])
     is_str = F.col("type") == "string"
     sval = F.when(is_str & ~F.col("is_null"), missing_token_null(F.col("raw")))
     tc = tc.withColumn("sval", sval)
     date_name = rules.hint_sql(F.col("column"), rules.DATE_HINTS)
-    tc = tc.withColumn("_ts", F.when(is_str & date_name, parse_date_text(F.col("sval"))))
+    tc = written(tc.withColumn("_ts", F.when(is_str & date_name, parse_date_text(F.col("sval")))), "preprocess")
     dates = tc.groupBy("version", "position").agg(F.count("_ts").alias("_parsed"))
     tc = tc.join(dates, ["version", "position"]).withColumn("_is_date", is_str & date_name & (F.col("_parsed") > 0))
     num_cand = tc.filter(is_str & ~F.col("_is_date") & F.col("sval").isNotNull())
@@ -271,7 +288,7 @@ def preprocessed_cells(vs: VersionSet, sample: int = 200, min_share: float = 0.8
 
 def preprocess(spark, tables_dir):
     vs = VersionSet(lines(spark, tables_dir))
-    p = preprocessed_cells(vs)
+    p = preprocessed_cells(vs, standard_columns(vs))
     return p.select("version", "record_no", "column", "type", "value_string", "value_bigint", "value_double",
                     "value_boolean", "value_ts")
 
@@ -290,9 +307,8 @@ def preprocessed_tcells(p: DataFrame) -> DataFrame:
 
 def preprocess_then_scan(spark, tables_dir):
     vs = VersionSet(lines(spark, tables_dir))
-    p = written(preprocessed_cells(vs), "preprocess")
-    tc = preprocessed_tcells(p)
-    names = standardized_names(vs.columns).select("version", "position", F.col("standardized").alias("column"))
+    names = standard_columns(vs)
+    tc = written(preprocessed_tcells(preprocessed_cells(vs, names)), "preprocess")
     return C.version_scores(tc, names, vs.versions())
 
 
@@ -333,7 +349,7 @@ def scan_versions(spark: SparkSession, lines_df: DataFrame, scope: str, out_dir:
                 one.count()
                 parts.append(one)
             except Exception as e:
-                errors.append((v, str(e)[:500]))
+                errors.append((v, str(e)))
         scores = parts[0] if parts else spark.createDataFrame([], C.version_scores(vs.tcells, vs.columns, vs.versions()).schema)
         for p in parts[1:]:
             scores = scores.unionByName(p)

@@ -6,6 +6,7 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(folder: str, name: str) -> str:
@@ -18,7 +19,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The same table as a stream of its files, whether it is one file or a folder of them."""
+    # In braces the path is a pattern, which unlike a plain path may also name a single file.
+    pattern = os.path.join(folder, f"{{{name}.parquet}}")
+    return (spark.readStream.schema(read_table(spark, folder, name).schema).option("maxFilesPerTrigger", 1)
+            .parquet(pattern))
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The Parquet table at ``path``, or no rows if nothing was ever written there; other errors are raised."""
     try:
         return spark.read.schema(schema).parquet(path)

@@ -10,64 +10,59 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cleanlens.functions import rules
 from cleanlens.functions.exprs import col, missing, present, round_half_up
+from cleanlens.sources.tables import read_if_present, stream_table
 
 DAILY_SCHEMA = "day date, rows bigint, missing_cells bigint, completeness double, invalid_emails bigint, invalid_phones bigint"
 
 
-def read_stream(spark: SparkSession, folder: str, file_glob: str) -> DataFrame:
-    """Files of ``folder`` matching ``file_glob`` as a stream (schema from the files)."""
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", file_glob).option("maxFilesPerTrigger", 1)
-            .parquet(folder))
+def lowest_of_each(rows: DataFrame, order_col: str) -> DataFrame:
+    """The row with the lowest ``order_col`` among rows equal in every other column (nulls and NaN equal)."""
+    lowest = rows.groupBy(*[col(c) for c in rows.columns if c != order_col]).agg(F.min(col(order_col)).alias("_lowest"))
+    return rows.join(lowest.select("_lowest"), col(order_col) == F.col("_lowest"), "left_semi")
 
 
-def dedup_stream(spark: SparkSession, folder: str, file_glob: str, out_dir: str, checkpoint_dir: str,
+def dedup_stream(spark: SparkSession, folder: str, table: str, out_dir: str, checkpoint_dir: str,
                  order_col: str = "row_id"):
     """Drop repeated rows (equal in every column but ``order_col``; nulls and
-    NaN equal) however far apart they arrive, keeping the first occurrence.
-
-    Each micro-batch keeps its lowest ``order_col`` per group, drops groups
-    already written by earlier batches (null-safe anti-join on the sink,
-    which is the dedup state) and appends the rest to its own batch folder;
-    a replayed batch overwrites its folder, so the sink never repeats or
-    loses a row.  Rows are assumed to arrive in ``order_col`` order, as a
-    file is read.
+    NaN equal) however far apart and in whatever order they arrive.
+
+    Each micro-batch appends, in its own folder, the lowest row of every group
+    unless an earlier batch wrote a lower one (null-safe anti-join on the sink,
+    which is the dedup state); ``read_dedup`` then takes the lowest of each
+    group. A replayed batch overwrites its folder, so a restart neither repeats
+    nor loses a row. ``order_col`` has no value twice.
     """
-    stream = read_stream(spark, folder, file_glob)
+    stream = stream_table(spark, folder, table)
     names = [c for c in stream.columns if c != order_col]
+    sink_schema = StructType([*stream.schema.fields, StructField("batch_id", LongType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rec = F.struct(*[col(c).alias(c) for c in stream.columns])
-        best = batch.groupBy(*[col(c).alias(f"_k{j}") for j, c in enumerate(names)]).agg(
-            F.min_by(rec, col(order_col)).alias("_r")).select("_r.*")
-        try:
-            seen = spark.read.parquet(out_dir).filter(F.col("batch_id") < batch_id).drop("batch_id")
-        except Exception:
-            seen = None
-        if seen is not None:
-            cond = [best[c].eqNullSafe(seen[c]) for c in names]
-            best = best.join(seen, cond, "left_anti")
-        best.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
+        best = lowest_of_each(batch, order_col).alias("new")
+        seen = read_if_present(spark, out_dir, sink_schema).filter(F.col("batch_id") < batch_id).alias("old")
+        same = [F.col(f"new.`{c}`").eqNullSafe(F.col(f"old.`{c}`")) for c in names]
+        fresh = best.join(seen, [*same, F.col(f"old.`{order_col}`") <= F.col(f"new.`{order_col}`")], "left_anti")
+        fresh.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
 
     return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
             .trigger(availableNow=True).start())
 
 
-def read_dedup(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).drop("batch_id")
+def read_dedup(spark: SparkSession, out_dir: str, order_col: str = "row_id") -> DataFrame:
+    return lowest_of_each(spark.read.parquet(out_dir).drop("batch_id"), order_col)
 
 
-def daily_quality_stream(spark: SparkSession, folder: str, file_glob: str, out_dir: str, checkpoint_dir: str,
+def daily_quality_stream(spark: SparkSession, folder: str, table: str, out_dir: str, checkpoint_dir: str,
                          time_col: str = "last_modified", order_col: str = "row_id"):
     """Per calendar day of ``time_col``: rows, missing data cells and invalid
     e-mail and phone values (nulls invalid).  No watermark, so a late row
     counts in its own day however late it is; the running aggregates live in
     the checkpoint's state store, and each batch rewrites the (small) daily
     table in complete mode, so a restart neither loses nor double counts."""
-    stream = read_stream(spark, folder, file_glob)
+    stream = stream_table(spark, folder, table)
     fields = [f for f in stream.schema.fields if f.name != order_col]
     miss = sum((F.when(missing(col(f.name), f.dataType), 1).otherwise(0) for f in fields), F.lit(0))
     email = [f for f in fields if rules.is_email_column(f.name)]

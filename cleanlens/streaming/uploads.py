@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cleanlens.operators import cells as C
+from cleanlens.session import written
 from cleanlens.sources import csv_lines as L
-from cleanlens.sources.tables import read_if_present
+from cleanlens.sources.tables import read_if_present, stream_table
 
 RESULT_SCHEMA = ("upload_id bigint, archive string, path string, uploaded_at timestamp_ntz, status string, "
                  "total_rows bigint, total_columns int, overall_missing_score double, duplicate_rows_percent double, "
@@ -40,12 +41,12 @@ def scan_notices(notices: DataFrame, lines: DataFrame) -> DataFrame:
     sub = lines.withColumn("fk", L.file_key(F.col("archive"), F.col("path"))).join(files, "fk", "left_semi").drop("fk")
     present = sub.select(L.file_key(F.col("archive"), F.col("path")).alias("fk")).distinct().withColumn(
         "_present", F.lit(True))
-    rec = L.records(sub)
+    rec = written(L.records(sub), "upload-scan")
     bad = L.unreadable_csv_files(sub, rec).select(L.file_key(F.col("archive"), F.col("path")).alias("fk"), "reason")
-    versions = L.manifest(sub, "all", rec)
+    versions = written(L.manifest(sub, "all", rec), "upload-scan")
     cols = L.version_columns(versions)
-    raw = L.cells(sub, versions, rec)
-    tc = C.typed_cells(raw, C.infer_types(raw))
+    raw = written(L.cells(sub, versions, rec), "upload-scan")
+    tc = written(C.typed_cells(raw, C.infer_types(raw)), "upload-scan")
     scores = C.version_scores(tc, cols, versions.select("version", "rows", "cols")).join(
         versions.select("version", "fk"), "version")
     j = n.join(present, "fk", "left").join(bad, "fk", "left").join(scores, "fk", "left")
@@ -77,15 +78,12 @@ def read_results(spark: SparkSession, out_dir: str) -> DataFrame:
         *[c.split(" ")[0] for c in RESULT_SCHEMA.split(", ")])
 
 
-def stream_upload_scan(spark: SparkSession, uploads_dir: str, uploads_file: str, lines: DataFrame, out_dir: str,
+def stream_upload_scan(spark: SparkSession, tables_dir: str, table: str, lines: DataFrame, out_dir: str,
                        checkpoint_dir: str, available_now: bool = True):
     """Read notices as a stream, drop repeated upload_ids (state kept in the
     checkpoint, no watermark so late notices always count) and upsert each
     batch's scan results keyed by upload_id.  Returns the started query."""
-    schema = spark.read.parquet(os.path.join(uploads_dir, uploads_file)).schema
-    notices = (spark.readStream.schema(schema).option("pathGlobFilter", uploads_file)
-               .option("maxFilesPerTrigger", 1).parquet(uploads_dir))
-    fresh = notices.dropDuplicates(["upload_id"])
+    fresh = stream_table(spark, tables_dir, table).dropDuplicates(["upload_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cleanlens.operators import duplicates, normalize, profile, stats
 from cleanlens.operators.components import connected_components
+from cleanlens.plans import customer
 from cleanlens.sources import sinks
 from cleanlens.streaming import uploads
 
@@ -82,3 +83,19 @@ def test_scan_stopped_before_its_commit_loses_nothing(spark, tmp_path, monkeypat
     monkeypatch.setattr(uploads, "_write_batch", write)
     again = uploads.incremental_scan(spark, notices, lines, str(tmp_path / "stopped"), max_notices=2).collect()
     assert sorted(whole) == sorted(again) and len(again) == 5
+
+
+def test_customer_table_ready_for_analysis(spark, tmp_path):
+    schema = ("row_id long, CustomerID long, CustomerIdentifier long, name string, city string, balance double, "
+              "signup_date string, last_modified timestamp_ntz")
+    day = dt.datetime(2024, 1, 1)
+    rows = [(1, 10, 10, " Ann", "Rome", 1.0, "1/2/2024", day), (2, 11, 11, "Ann ", "Rome", 1.0, "2024-01-02", day),
+            (3, 12, 12, "Bob", "N/A", float("nan"), "2/30/2024", day), (4, 13, 13, "Cy", "Oslo", 4.0, None, day)]
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "customer_records.parquet"))
+    got = customer.clean_customer_table(spark, str(tmp_path), str(tmp_path / "out")).orderBy("row_id").collect()
+    assert [(r["row_id"], r["name"], r["city"], r["balance"], r["signup_date"]) for r in got] == [
+        (1, "Ann", "Rome", 1.0, dt.datetime(2024, 1, 2)), (3, "Bob", "Oslo", 2.5, None), (4, "Cy", "Oslo", 4.0, None)]
+    steps = spark.read.parquet(str(tmp_path / "out" / "audit")).orderBy("step_no").collect()
+    assert [(s["action"], s["rows_before"], s["rows_after"], s["filled"]) for s in steps] == [
+        ("normalize_missing", 4, 4, None), ("parse_dates", 4, 4, None), ("prepare_data", 4, 3, None),
+        ("impute_missing", 3, 3, 1), ("impute_missing", 3, 3, 1)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -18,6 +19,25 @@ def test_stream_dedup_equals_batch_and_resumes(spark, sf001):
     assert len(again) == len(set(again)) == len(batch)
 
 
+def test_lowest_row_stays_when_it_arrives_last(spark, tmp_path):
+    rows = [[(5, "a", float("nan")), (6, "b", None)], [(2, "a", float("nan")), (7, "b", None)], [(3, "a", float("nan")), (1, "c", 0.0)]]
+    for part in rows:
+        spark.createDataFrame(part, "row_id long, name string, x double").coalesce(1).write.mode("append").parquet(str(tmp_path / "customer_records.parquet"))
+    got = streams.streaming_record_dedup(spark, str(tmp_path), str(tmp_path / "state")).collect()
+    assert sorted((r["row_id"], r["name"]) for r in got) == [(1, "c"), (2, "a"), (6, "b")]
+
+
+def test_health_trend_follows_the_time_of_upload(spark, tmp_path):
+    t = lambda day: dt.datetime(2024, 1, day)
+    notices = [(1, None, "shop_1.csv", t(3), t(4)), (2, None, "shop_2.csv", t(1), t(9)), (3, None, "gone_1.csv", t(2), t(2)), (4, None, "other.csv", t(1), t(1))]
+    files = {"shop_1.csv": ["x", "1", "2"], "shop_2.csv": ["x,y", "1", "2"], "other.csv": ["x", "1"]}
+    lines = [(k, None, path, k + 1, line) for path, text in files.items() for k, line in enumerate(text)]
+    spark.createDataFrame(notices, "upload_id long, archive string, path string, uploaded_at timestamp_ntz, notified_at timestamp_ntz").write.parquet(str(tmp_path / "uploads.parquet"))
+    spark.createDataFrame(lines, "line_id long, archive string, path string, line_no long, line string").write.parquet(str(tmp_path / "csv_lines.parquet"))
+    got = {r["upload_id"]: (r["dataset"], r["health_score"], r["previous_health_score"], r["health_change"]) for r in streams.dataset_health_trend(spark, str(tmp_path)).collect()}
+    assert got == {1: ("shop", 100.0, 80.0, 20.0), 2: ("shop", 80.0, None, None), 4: ("other", 100.0, None, None)}
+
+
 def test_quality_windows_cover_all_rows(spark, sf001):
     out = streams.streaming_quality_windows(spark, sf001, tempfile.mkdtemp(prefix="daily-"))
     total = out.agg({"rows": "sum"}).collect()[0][0]
