@@ -54,12 +54,13 @@ def _encoder(path: str, special: str = "<|endoftext|>"):
 
     def encode(texts: list[bytes]) -> list[bytes]:
         split = [None if b"<|" in t else WORD_END.sub(b" ", t.lower()).split() for t in texts]
-        new = {w for ws in split if ws for w in ws if w not in _known}
+        found = set().union(*(ws for ws in split if ws))
+        new = found - _known.keys()
         if len(_known) + len(new) > MOST_KNOWN:
             _known.clear()
-            new = {w for ws in split if ws for w in ws}
+            new = found
         learn(sorted(new))
-        return [whole(t.decode()) if ws is None else b"".join([_known[w] for w in ws]) for t, ws in zip(texts, split)]
+        return [whole(t.decode()) if ws is None else b"".join(map(_known.__getitem__, ws)) for t, ws in zip(texts, split)]
 
     return encode
 
