@@ -8,9 +8,11 @@ shingles. Once all registers are filled, shingles whose next arrival comes too
 late for any register stop early.
 
 Documents that agree in a band of registers are candidates. In each bucket all
-members are compared with two of them: the one that has most company in all its
-buckets, which is the original of a family of edited copies, and a random one,
-another in each band. Similarity is then computed exactly from the texts.
+members are first compared with two of them: the one that has most company in all
+its buckets, which is the original of a family of edited copies, and a random one,
+another in each band. That joins most families. Where a bucket still holds several
+classes, members of different classes are then compared in blocks by their registers.
+Similarity is always computed exactly from the texts before a pair counts.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ BANDS, ROWS = 25, 5
 REGISTERS = BANDS * ROWS
 #: Pairs whose registers agree in fewer places are left out before texts are read: four standard errors below the threshold.
 LEAST_AGREEMENT = int(REGISTERS * THRESHOLD - 4 * np.sqrt(REGISTERS * THRESHOLD * (1 - THRESHOLD)))
+#: Members of one bucket that a task compares with as many others at a time.
+BLOCK = 1000
 U = words.U
 
 
@@ -98,11 +102,17 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 def similarity(a: pa.Array, b: pa.Array) -> np.ndarray:
     """Exact probability Jaccard similarity of the texts in the same place of two columns."""
-    out = np.zeros(len(a))
+    out, known = np.zeros(len(a)), {}
+
+    def weighted(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        text = data[at[0]:at[1]].tobytes()
+        if text not in known:
+            known[text] = shingles(data, at)[1:]
+        return known[text]
+
     (da, aa), (db, ab) = words.text_bytes(a), words.text_bytes(b)
     for i in range(len(a)):
-        _, ga, wa = shingles(da, aa[i:i + 2])
-        _, gb, wb = shingles(db, ab[i:i + 2])
+        (ga, wa), (gb, wb) = weighted(da, aa[i:i + 2]), weighted(db, ab[i:i + 2])
         both, ia, ib = np.intersect1d(ga, gb, assume_unique=True, return_indices=True)
         if not len(both):
             continue
@@ -113,33 +123,74 @@ def similarity(a: pa.Array, b: pa.Array) -> np.ndarray:
     return out
 
 
-def candidate_pairs(sketched: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of ``no`` that share a bucket with one of its two centres."""
+def bucket_members(sketched: DataFrame) -> DataFrame:
+    """``bucket, no, n`` for buckets with ``n`` > 1 members."""
     members = sketched.select("no", F.explode("buckets").alias("bucket"))
     shared = common.written(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "near-duplicates")
-    members = common.written(members.join(shared, "bucket"), "near-duplicates")
-    company = members.groupBy("no").agg(F.sum("n").alias("company"))
-    centres = members.join(company, "no").groupBy("bucket").agg(
-        F.max(F.struct("company", "no"))["no"].alias("most"), F.min(F.struct(F.xxhash64("bucket", "no"), "no"))["no"].alias("any"))
-    pairs = members.join(common.written(centres, "near-duplicates"), "bucket").select("no", F.explode(F.array_distinct(F.array("most", "any"))).alias("centre"))
-    return pairs.filter("no != centre").select(F.least("no", "centre").alias("a"), F.greatest("no", "centre").alias("b")).distinct()
+    return common.written(members.join(shared, "bucket"), "near-duplicates")
 
 
-def links(docs: DataFrame, sketched: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Verified pairs ``a, b`` of different texts, by ``no``."""
+def centre_pairs(members: DataFrame, sketched: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of a bucket's members and its two centres whose registers agree often enough."""
     @F.pandas_udf("int")
     def agreement(x: pd.Series, y: pd.Series) -> pd.Series:
         flat = [np.frombuffer(b"".join(s), np.uint8).reshape(-1, REGISTERS) for s in (x, y)]
         return pd.Series((flat[0] == flat[1]).sum(1).astype(np.int32))
 
+    company = members.groupBy("no").agg(F.sum("n").alias("company"))
+    centres = members.join(company, "no").groupBy("bucket").agg(
+        F.max(F.struct("company", "no"))["no"].alias("most"), F.min(F.struct(F.xxhash64("bucket", "no"), "no"))["no"].alias("any"))
+    pairs = members.join(common.written(centres, "near-duplicates"), "bucket").select("no", F.explode(F.array_distinct(F.array("most", "any"))).alias("centre"))
+    pairs = pairs.filter("no != centre").select(F.least("no", "centre").alias("a"), F.greatest("no", "centre").alias("b")).distinct()
+    registers = lambda side: sketched.select(F.col("no").alias(side), F.col("registers").alias(f"registers_{side}"))
+    return pairs.join(registers("a"), "a").join(registers("b"), "b").filter(
+        agreement("registers_a", "registers_b") >= LEAST_AGREEMENT).select("a", "b")
+
+
+def remaining_pairs(members: DataFrame, sketched: DataFrame, parts: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` that share a bucket, lie in different ``parts`` (``no, part``) and whose registers agree often enough.
+
+    Members outside a bucket's largest part meet all others, block by block, so
+    that no task holds more than two blocks. A pair is returned once, by the
+    first bucket that it shares.
+    """
+    def compare(group: pa.Table) -> pa.Table:
+        no, part, block = (group[c].to_numpy() for c in ("no", "part", "block"))
+        registers = np.frombuffer(b"".join(group["registers"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
+        keys = group["buckets"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+        low, high, bucket = (group[c][0].as_py() for c in ("low", "high", "bucket"))
+        a, b = [], []
+        for i in np.flatnonzero(block == low):
+            other = np.flatnonzero((block == high) & (part != part[i]) & ((low < high) | (no > no[i])))
+            other = other[(registers[other] == registers[i]).sum(1) >= LEAST_AGREEMENT]
+            other = other[keys[i][(keys[other] == keys[i]).argmax(1)] == bucket]
+            a.append(np.full(len(other), no[i]))
+            b.append(no[other])
+        return pa.table({"a": np.concatenate(a or [no[:0]]), "b": np.concatenate(b or [no[:0]])})
+
+    placed = common.written(members.join(parts, "no"), "near-duplicates")
+    sizes = placed.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("size")).groupBy("bucket").agg(
+        F.max(F.struct("size", "part")).alias("main"), F.sum("size").alias("total"))
+    mixed = common.written(sizes.filter("main.size < total").select("bucket", "main"), "near-duplicates")
+    blocks = lambda size: F.ceil(size / BLOCK).cast("int")
+    whole, stray = F.col("n") <= BLOCK, F.col("part") != F.col("main.part")
+    strays, others = F.when(whole, 1).otherwise(blocks(F.col("n") - F.col("main.size"))), F.when(whole, 0).otherwise(blocks(F.col("main.size")))
+    spread = lambda number: F.pmod(F.xxhash64("no"), number).cast("int")
+    dealt = placed.join(mixed, "bucket").select(
+        "bucket", "no", "part", F.when(whole | stray, spread(strays)).otherwise(strays + spread(F.greatest(others, F.lit(1)))).alias("block"),
+        F.explode(F.sequence(F.lit(0), F.when(stray, strays + others).otherwise(strays) - 1)).alias("partner"))
+    dealt = dealt.select("bucket", "no", "part", "block", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
+    return dealt.join(sketched.select("no", "buckets", "registers"), "no").groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long")
+
+
+def links(docs: DataFrame, sketched: DataFrame, pairs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Those of ``pairs`` (``a, b``, by ``no``) whose texts are alike."""
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = similarity(batch["x"], batch["y"]) >= threshold - 1e-12
             yield pa.RecordBatch.from_arrays([batch["a"].filter(pa.array(keep)), batch["b"].filter(pa.array(keep))], ["a", "b"])
 
-    registers = lambda side: sketched.select(F.col("no").alias(side), F.col("registers").alias(f"registers_{side}"))
-    pairs = candidate_pairs(sketched).join(registers("a"), "a").join(registers("b"), "b")
-    pairs = common.written(pairs.filter(agreement("registers_a", "registers_b") >= LEAST_AGREEMENT).select("a", "b"), "near-duplicates")
+    pairs = common.written(pairs, "near-duplicates")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("no")).distinct().join(sketched.select("no", "text_id"), "no")
     texts = docs.join(needed, "text_id").groupBy("no").agg(F.first("text").alias("text"))
     texts = common.written(texts, "near-duplicates")
@@ -147,6 +198,18 @@ def links(docs: DataFrame, sketched: DataFrame, threshold: float = THRESHOLD) ->
     return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(verified, "a long, b long")
 
 
+def parts_of(docs: DataFrame, sketched: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``no, part``: the connected part of alike texts that each text belongs to, named by its smallest ``no``."""
+    members = bucket_members(sketched)
+    near = connected_components(links(docs, sketched, centre_pairs(members, sketched), threshold).toDF("src", "dst"))
+    parts = common.written(sketched.select("no").join(near, F.col("no") == F.col("vertex"), "left").select(
+        "no", F.coalesce("component", "no").alias("part")), "near-duplicates")
+    more = links(docs, sketched, remaining_pairs(members, sketched, parts), threshold)
+    bridges = more.join(parts.toDF("a", "src"), "a").join(parts.toDF("b", "dst"), "b").select("src", "dst")
+    return parts.join(connected_components(bridges), F.col("part") == F.col("vertex"), "left").select(
+        "no", F.coalesce("component", "part").alias("part"))
+
+
 def text_id(text: str) -> F.Column:
     return F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary"))
 
@@ -162,10 +225,9 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold:
     named = docs.select(F.col(key).alias("key"), text_id(text).alias("text_id"), F.col(text).alias("text"))
     sketched = sketches(named).groupBy("text_id").agg(F.first("buckets").alias("buckets"), F.first("registers").alias("registers"))
     sketched = common.with_row_id(sketched, "no", "near-duplicates")
-    members = connected_components(links(named.select("text_id", "text"), sketched, threshold).toDF("src", "dst"))
+    parts = parts_of(named.select("text_id", "text"), sketched, threshold)
     rows = named.groupBy("text_id").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("n"))
-    placed = rows.join(sketched.select("text_id", "no"), "text_id").join(members, F.col("no") == F.col("vertex"), "left").select(
-        "text_id", "first", "n", F.coalesce("component", "no").alias("component"))
+    placed = rows.join(sketched.select("text_id", "no"), "text_id").join(parts, "no").select("text_id", "first", "n", F.col("part").alias("component"))
     best = placed.groupBy("component").agg(F.min(F.struct(F.col("first").isNull(), "first", "text_id")).alias("best"), F.sum("n").alias("class_size"))
     return placed.join(best, "component").select(
         "text_id", F.col("best.first").alias("class_id"), "class_size", (F.col("text_id") == F.col("best.text_id")).alias("keep_text"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+
+import pyarrow as pa
 import pytest
 
 from cleanlens.llm import exactdup, licenses, mixing, neardup, repeats
@@ -50,3 +53,27 @@ def test_mix_keeps_columns_and_limits_copies(docs, nothing):
 def test_license_notice_in_another_spelling(spark, docs):
     got = licenses.find_licenses(docs, licenses.known_digests(spark)).collect()
     assert [tuple(r) for r in got] == [(None, "MIT", 1)]
+
+
+@pytest.mark.parametrize("block", [1000, 20])
+def test_family_of_edits_falls_into_the_classes_of_all_its_links(spark, monkeypatch, block):
+    # Made-up texts: edits of one original, many of them about as far apart as the threshold allows.
+    monkeypatch.setattr(neardup, "BLOCK", block)
+    draw = random.Random(5)
+    texts = []
+    for _ in range(120):
+        edited = [f"w{i}" for i in range(200)]
+        for at in draw.sample(range(200), draw.randint(1, 9)):
+            edited[at] = f"x{draw.randint(0, 10 ** 9)}"
+        texts.append(" ".join(edited))
+    lowest = list(range(len(texts)))
+    pairs = [(i, j) for i in range(len(texts)) for j in range(i)]
+    alike = neardup.similarity(pa.array([texts[i] for i, _ in pairs]), pa.array([texts[j] for _, j in pairs])) >= 0.8
+    for (i, j), linked in zip(pairs, alike):
+        if linked:
+            old, new = max(lowest[i], lowest[j]), min(lowest[i], lowest[j])
+            lowest = [new if x == old else x for x in lowest]
+    assert 1 < len(set(lowest)) < len(texts)
+    found = neardup.classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    ids = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").select("doc_id", neardup.text_id("text").alias("text_id"))
+    assert {r[0]: r[1] for r in ids.join(found, "text_id").select("doc_id", "class_id").collect()} == dict(enumerate(lowest))
