@@ -1,4 +1,10 @@
-"""Texts of short public licences, and one-line notices that name a licence, by SPDX identifier."""
+"""Texts of public licences, and one-line notices that name a licence, by SPDX identifier.
+
+Short licences are written out here; each file in ``license_files/`` is the
+whole text of a longer one.
+"""
+
+from pathlib import Path
 
 _BSD_START = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
 
@@ -41,7 +47,7 @@ Permission is granted to anyone to use this software for any purpose, including
 
 3. This notice may not be removed or altered from any source distribution.
 """,
-}
+} | {path.stem: path.read_text("utf-8") for path in sorted(Path(__file__).with_name("license_files").glob("*.txt"))}
 
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: Apache-2.0"],
