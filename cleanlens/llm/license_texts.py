@@ -49,6 +49,16 @@ Permission is granted to anyone to use this software for any purpose, including
 """,
 } | {path.stem: path.read_text("utf-8") for path in sorted(Path(__file__).with_name("license_files").glob("*.txt"))}
 
+#: Titles that stand above licences, in lower case and without punctuation or a leading "the".
+TITLES = [
+    "mit license", "mit license mit", "expat license", "isc license", "isc license isc", "zlib license", "zlib libpng license",
+    "bsd license", "bsd 2 clause license", "2 clause bsd license", "bsd 2 clause simplified license", "simplified bsd license",
+    "bsd 3 clause license", "3 clause bsd license", "bsd 3 clause new or revised license", "new bsd license", "modified bsd license",
+    "revised bsd license", "bsd zero clause license", "zero clause bsd license", "zero clause bsd", "bsd zero clause license 0bsd", "0bsd license",
+    "apache license", "version 2 0 january 2004", "http www apache org licenses", "https www apache org licenses",
+    "mozilla public license", "version 1 1", "version 2 0", "artistic license", "creative commons legal code", "cc0 1 0 universal",
+]
+
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: Apache-2.0"],
     "MIT": ["Released under the MIT License.", "Licensed under the MIT License.", "SPDX-License-Identifier: MIT"],
