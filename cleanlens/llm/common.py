@@ -37,6 +37,28 @@ def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     return (df if total <= rows else df.filter(hash_below(F.col(key), 0.97 * rows / total))).limit(rows)
 
 
+def even_sample(df: DataFrame, key: str, text: str, group: str, rows: int, least: int) -> DataFrame:
+    """About ``rows`` rows of ``df``, shared out evenly among the values of ``group``; all of them if there are no more.
+
+    Where that leaves a value fewer than ``least`` rows, it still gets as many,
+    so that every value occurs however rare it is. Rows are chosen by a hash of
+    ``key`` and ``text``; repeated rows count once.
+    """
+    place, upto, top = fresh_name(df, "place"), fresh_name(df, "upto"), 1 << 62
+    placed = df.withColumn(place, F.pmod(F.xxhash64(key, text), F.lit(top)))
+    sizes = placed.groupBy(group).agg(F.count(F.lit(1)), F.min(place)).collect()
+    left, share = rows, least
+    for i, size in enumerate(sorted(r[1] for r in sizes)):
+        share = max(least, left // (len(sizes) - i))
+        if size > share:
+            break
+        left -= size
+    limits = [(r[0], top if r[1] <= share else max(r[2], top * share // r[1])) for r in sizes]
+    limits = df.sparkSession.createDataFrame(limits, f"`{group}` {df.schema[group].dataType.simpleString()}, `{upto}` long")
+    chosen = placed.join(F.broadcast(limits), group).filter(F.col(place) <= F.col(upto))
+    return chosen.dropDuplicates([place]).select(df.columns)
+
+
 def ranked(df: DataFrame, keys: list[str], order: list[str], name: str, job: str) -> DataFrame:
     """``df`` with ``name``: the row's 0-based place within ``keys`` by ``order``.
 

@@ -104,9 +104,14 @@ def train(batch: np.ndarray, answers: np.ndarray, languages: list[str], epochs:
 
 
 def fit(labelled: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id", max_rows: int = 6_000,
-        windows_per_text: int = 4) -> LanguageModel:
-    """Learn from at most ``max_rows`` texts with a known language, a few random windows of each."""
-    rows = common.bounded_sample(labelled.filter(F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}")), key, max_rows)
+        least_rows: int = 500, windows_per_text: int = 4) -> LanguageModel:
+    """Learn from about ``max_rows`` texts with a known language, a few random windows of each.
+
+    Languages share these texts evenly, and each has ``least_rows`` at least if
+    there are as many, so that rare languages are learned from tables of any size.
+    """
+    known = labelled.filter(F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}"))
+    rows = common.even_sample(known.select(key, text, F.col(language).cast("string").alias(language)), key, text, language, max_rows, least_rows)
 
     def chosen(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tables:
@@ -122,7 +127,7 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", key: st
                                                   table[1].take(pa.array(row[keep] + done))], ["bytes", "lang"])
                 done += n
 
-    got = rows.select(text, F.col(language).cast("string")).mapInArrow(chosen, "bytes binary, lang string").toArrow()
+    got = rows.select(text, language).mapInArrow(chosen, "bytes binary, lang string").toArrow()
     got = got.sort_by([("bytes", "ascending"), ("lang", "ascending")])
     languages = sorted(set(got["lang"].to_pylist()))
     answers = np.searchsorted(languages, got["lang"].to_pylist()) if languages else np.zeros(0, int)
