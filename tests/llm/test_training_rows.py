@@ -1,6 +1,6 @@
-"""Rare values are learned from tables of any size."""
+"""Which rows models learn from."""
 
-from cleanlens.llm import common, language
+from cleanlens.llm import common, language, toxicity
 
 
 def test_rare_languages_are_learned(spark):
@@ -17,3 +17,10 @@ def test_sample_is_shared_evenly_and_whole_if_small(spark):
     sizes = {r[0]: r[1] for r in common.even_sample(docs, "doc_id", "text", "lang", 1100, 10).groupBy("lang").count().collect()}
     assert sizes["c"] == 100 and all(400 < sizes[k] < 600 for k in "ab")
     assert common.even_sample(docs, "doc_id", "text", "lang", 10_000, 10).count() == 10_000
+
+
+def test_toxicity_learns_from_twelve_thousand_labels(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(toxicity, "train_ftrl", lambda rows, y: seen.append(len(y)))
+    toxicity.fit(spark.range(12_000).selectExpr("id as doc_id", "concat('some words ', id) as text", "id % 2 as y"))
+    assert seen == [12_000]
