@@ -153,3 +153,15 @@ def packed(pieces: DataFrame, capacity: int = 2048, length: str = "length") -> D
     here = (F.col(length) == F.col("size")) & (F.col("place") >= F.col("first")) & (F.col("place") < F.col("after"))
     return ranked.join(F.broadcast(places), here).select(
         *pieces.columns, (F.col("sequence") + F.col("place") - F.col("first")).alias("sequence_id"), "offset", "sequence_tokens")
+
+
+def packed_tokens(pieces: DataFrame, ids: str = "ids") -> DataFrame:
+    """``packed`` for pieces that keep their token ids.
+
+    Only narrow rows are ranked; ``ids`` are joined back once by the piece's
+    number, so that pieces with null or repeated keys get their own.
+    """
+    number = common.fresh_name(pieces, "piece_no")
+    numbered = common.with_row_id(pieces, number, "packing")
+    places = packed(numbered.drop(ids))
+    return places.join(numbered.select(number, ids), number).select(*pieces.columns, "sequence_id", "offset", "sequence_tokens")
