@@ -448,7 +448,7 @@ def full_scan(spark, tables_dir, history_path: str | None = None, export_dir: st
                 part = p if part is None else part.unionByName(p)
             parts.append(sinks.write_then_read(part, base, f"metrics_{name}"))
         except Exception as exc:  # one failing version must not stop the other
-            parts.append(spark.createDataFrame([(name, "error", None, str(exc)[:500], None)],
+            parts.append(spark.createDataFrame([(name, "error", None, str(exc), None)],
                                                "version string, section string, column string, metric string, value double"))
     d = drift.version_drift(versions[RECORDS], versions[SNAPSHOT], RECORDS, SNAPSHOT, ORDER)
     parts.append(_metrics(d, f"{RECORDS}_to_{SNAPSHOT}", "drift", None,
