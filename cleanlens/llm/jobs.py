@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanlens.llm import common, exactdup, language, licenses, mixing, neardup, packing, quality, repeats, toxicity, vectors
+from cleanlens.llm import common, exactdup, language, licenses, mixing, neardup, packing, pieces, quality, repeats, toxicity, vector_codes, vectors
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,3 +82,23 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def vector_links(spark: SparkSession, folder: str) -> DataFrame:
     """Links and components of all embeddings that are alike within their label."""
     return vectors.linked_vectors(spark.read.parquet(os.path.join(folder, "embeddings.parquet")))
+
+
+def piece_tokens(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Number and digest of every document's piece ids, and digest of the text that they decode to; ``model`` defaults to a file in TOKENIZER_DIR."""
+    model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    ids = common.documents(spark, folder).select("doc_id", pieces.encode(F.col("text"), model).alias("ids"))
+    return ids.withColumn("decoded", pieces.decode(F.col("ids"), model)).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        exactdup.digest(F.col("decoded")).alias("decoded_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Code and error of every embedding, the error of all with its label, and the digest of the codebooks."""
+    table = spark.read.parquet(os.path.join(folder, "embeddings.parquet"))
+    found, codebooks = vector_codes.compress(table, keep=("label",))
+    coded = common.written(found, "vector-codes")
+    by_label = common.written(coded.groupBy("label").agg(F.sum("error").alias("label_error")), "vector-codes")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return coded.alias("v").join(by_label.alias("l"), F.col("v.label").eqNullSafe(F.col("l.label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

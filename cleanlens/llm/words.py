@@ -56,11 +56,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8), at
 
 
-def chunks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of rows of about CHUNK_BYTES."""
+def chunks(offsets: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of rows of about ``size`` bytes."""
     i, n = 0, len(offsets) - 1
     while i < n:
-        j = int(np.searchsorted(offsets, offsets[i] + CHUNK_BYTES, "right")) - 1
+        j = int(np.searchsorted(offsets, offsets[i] + size, "right")) - 1
         j = min(max(j, i + 1), n)
         yield i, j
         i = j
