@@ -9,91 +9,121 @@ the pieces by their rank among those of the same length.
 
 from __future__ import annotations
 
+import functools
 import heapq
-import re
+import json
+import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cleanlens.llm import common, words
 
 END_OF_TEXT = 1
-#: Token ids of words met so far, kept by each Python worker between tasks, and the most words kept.
-_known: dict[bytes, bytes] = {}
-MOST_KNOWN = 1_000_000
-#: Between a letter and a full stop or comma before white space, the tokenizer always splits.
-WORD_END = re.compile(rb"(?<=[a-z])(?=[.,][ \n])")
-
-
-def _encoder(path: str, special: str = "<|endoftext|>"):
-    """A function from texts to the bytes of their ids (little-endian, 32 bits), for tokenizers that ignore case and white space.
-
-    Ids of a text are those of its words, one after the other, so that each
-    word is encoded once. ``special`` parts the words that are new.
-    """
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    mark = tokenizer.token_to_id(special)
-
-    def whole(text: str) -> bytes:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def learn(new: list[bytes]) -> None:
-        for i in range(0, len(new), 2000):
-            part = new[i:i + 2000]
-            ids = np.array(tokenizer.encode(special.join(w.decode() for w in part), add_special_tokens=False).ids, "<u4")
-            ends = [*np.flatnonzero(ids == mark).tolist(), len(ids)]
-            raw, start = ids.tobytes(), 0
-            for word, end in zip(part, ends, strict=True):
-                _known[word] = raw[4 * start:4 * end]
-                start = end + 1
-
-    def encode(texts: list[bytes]) -> list[bytes]:
-        split = [None if b"<|" in t else WORD_END.sub(b" ", t.lower()).split() for t in texts]
-        found = set().union(*(ws for ws in split if ws))
-        new = found - _known.keys()
-        if len(_known) + len(new) > MOST_KNOWN:
-            _known.clear()
-            new = found
-        learn(sorted(new))
-        return [whole(t.decode()) if ws is None else b"".join(map(_known.__getitem__, ws)) for t, ws in zip(texts, split)]
-
-    return encode
-
-
-def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", capacity: int = 2048) -> DataFrame:
+#: Bytes of text whose words are looked up together; a longer text is taken alone.
+TABLE_BYTES = 1 << 23
+#: Words that are Python objects at a time.
+SLICE = 1 << 15
+#: How tokenizers that go word by word split texts after lowering their case.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: Kinds of ASCII bytes; all others may be letters, marks or white space, and are never parted from their neighbours.
+OTHER, SPACE, LETTER, DIGIT, MARK, APOSTROPHE = range(6)
+KINDS = np.array([LETTER if chr(b).isalpha() else DIGIT if chr(b).isdigit() else APOSTROPHE if b == 0x27 else MARK
+                  if 0x20 < b < 0x7F else OTHER for b in range(128)] + [OTHER] * 128, np.uint8)
+KINDS[words.SPACES] = SPACE
+#: Whether a new token always begins between bytes of two kinds.
+PARTED = np.zeros((6, 6), bool)
+PARTED[LETTER, [DIGIT, MARK, APOSTROPHE]] = PARTED[DIGIT, [LETTER, DIGIT, MARK, APOSTROPHE]] = PARTED[MARK, [LETTER, DIGIT]] = True
+LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+
+
+class WordTokenizer:
+    """The tokenizer in file ``path``; each distinct word is tokenised once."""
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        rules = json.loads(self.tokenizer.to_str())
+        splits = [x.get("pattern", {}).get("Regex") for x in (rules["pre_tokenizer"] or {}).get("pretokenizers", [])]
+        lowers = any(x["type"] == "Lowercase" for x in (rules["normalizer"] or {}).get("normalizers", []))
+        #: False for tokenizers that keep case or split otherwise: they get whole texts.
+        self.by_word = lowers and splits[:1] == [SPLIT]
+        self.known = words.WordTokens(self.whole)
+
+    def whole(self, texts: pa.Array) -> pa.Array:
+        """Ids of each text or word."""
+        parts = [pa.array([], pa.large_list(pa.uint32()))]
+        for i in range(0, len(texts), SLICE):
+            found = self.tokenizer.encode_batch_fast(texts.slice(i, SLICE).cast(pa.large_string()).to_pylist(), add_special_tokens=False)
+            parts.append(pa.array([x.ids for x in found], parts[0].type))
+        return pa.concat_arrays(parts)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """A list of ids for each text, for tokenizers that go word by word."""
+        data, at = words.text_bytes(texts)
+        data, at = data[at[0]:at[-1]], at - at[0]
+        kinds = KINDS[data]
+        inside = kinds != SPACE
+        starts = inside.copy()
+        starts[1:] &= PARTED[kinds[:-1], kinds[1:]] | ~inside[:-1]
+        first = at[:-1][at[:-1] < at[1:]]
+        starts[first] = inside[first]
+        before = np.r_[0, np.cumsum(starts)][at]
+        return self.known.rows(LOWER[data[inside]], np.flatnonzero(starts[inside]), before)
+
+
+@functools.lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer in ``path``, which a worker keeps for its next tasks."""
+    # Each task has one core.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordTokenizer(path)
+
+
+def cut(ids: pa.Array, capacity: int, kind: str) -> tuple[np.ndarray, list[pa.Array]]:
+    """Lists of ids, each with an end token, as pieces: the list each comes from, and start, length, ids and the list's length."""
+    at = ids.offsets.to_numpy()
+    flat = np.insert(ids.flatten().to_numpy(), at[1:] - at[0], END_OF_TEXT).astype(kind)
+    total = np.diff(at) + 1
+    number = -(-total // capacity)
+    owner = np.repeat(np.arange(len(total)), number)
+    start = (np.arange(len(owner)) - np.repeat(np.cumsum(number) - number, number)) * capacity
+    length = np.minimum(total[owner] - start, capacity)
+    ends = np.r_[0, np.cumsum(length)] * flat.itemsize
+    raw = pa.Array.from_buffers(pa.large_binary(), len(owner), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(flat)])
+    return owner, [pa.array(start), pa.array(length), raw.cast(pa.binary()), pa.array(total[owner])]
+
+
+def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", capacity: int = 2048, bits: int = 32) -> DataFrame:
     """Tokenise whole texts and cut them into pieces of at most ``capacity`` tokens.
 
     One row a piece: ``key, start, length, ids, doc_tokens`` with ``ids`` the
-    piece's token ids as little-endian 32-bit integers. Every document, also a
+    piece's token ids as little-endian integers of 32 ``bits``, or 16 for tokenizers with no larger ids. Every document, also a
     null or empty one, ends with token 1. ``tokenizer`` is a file that exists
     on every machine.
     """
-    kind = docs.schema[key].dataType.simpleString()
-    schema = pa.schema([("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64())])
-    end = np.array([END_OF_TEXT], "<u4").tobytes()
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(tokenizer)
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = word_tokenizer(tokenizer)
+        if encoder.tokenizer.get_vocab_size() > 1 << bits:
+            raise ValueError(f"ids of {tokenizer} need more than {bits} bits")
         for batch in batches:
-            data, at = words.text_bytes(batch[1])
-            for i, j in words.chunks(at):
-                owner, start, ids, total = [], [], [], []
-                for k, raw in enumerate(encode([data[a:b].tobytes() for a, b in zip(at[i:j], at[i + 1:j + 1])]), i):
-                    raw += end
-                    for s in range(0, len(raw), 4 * capacity):
-                        owner.append(k)
-                        start.append(s // 4)
-                        ids.append(raw[s:s + 4 * capacity])
-                        total.append(len(raw) // 4)
-                yield pa.RecordBatch.from_arrays([batch[0].take(pa.array(owner)), *[
-                    pa.array(v, f.type) for v, f in zip((start, [len(x) // 4 for x in ids], ids, total), schema)]], [key, *schema.names])
-
-    return docs.select(key, text).mapInArrow(cut, f"`{key}` {kind}, start long, length long, ids binary, doc_tokens long")
+            texts = pc.fill_null(batch[1].cast(pa.large_string()), "")
+            for i, j in words.chunks(words.text_bytes(texts)[1], TABLE_BYTES):
+                block, keys = texts.slice(i, j - i), batch[0].slice(i, j - i)
+                # Special tokens may be written out in a text.
+                plain = pc.invert(pc.match_substring(block, "<|")) if encoder.by_word else pa.array([False] * (j - i))
+                for rows, encode in ((plain, encoder.encode), (pc.invert(plain), encoder.whole)):
+                    if pc.any(rows).as_py():
+                        owner, columns = cut(encode(block.filter(rows)), capacity, f"<u{bits // 8}")
+                        yield pa.RecordBatch.from_arrays([keys.filter(rows).take(pa.array(owner)), *columns], [key, "start", "length", "ids", "doc_tokens"])
+
+    kind = docs.schema[key].dataType.simpleString()
+    return docs.select(key, text).mapInArrow(pieces, f"`{key}` {kind}, start long, length long, ids binary, doc_tokens long")
 
 
 def plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:

@@ -1,11 +1,12 @@
-"""Words of whole Arrow text columns as 64-bit hashes, by array arithmetic instead of a loop over words."""
+"""Words of whole Arrow text columns by array arithmetic instead of a loop over words: as 64-bit hashes, or as tokens."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes hashed at a time; a longer text is taken alone.
 CHUNK_BYTES = 1 << 18
@@ -100,3 +101,29 @@ def gram_hashes(words: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray
         total = total * U(BASE) + words[k:k + m]
     keep = np.flatnonzero(rows[:m] == rows[n - 1:])
     return mix(total[keep]), keep
+
+
+class WordTokens:
+    """Token ids of the distinct words met so far; ``segment`` gets new words (binary) and returns a large list of ids for each."""
+
+    #: Once this many words are known, the table starts anew.
+    MOST = 1_000_000
+
+    def __init__(self, segment: Callable[[pa.Array], pa.Array]):
+        self.segment = segment
+        self.words, self.ids = pa.array([], pa.large_binary()), segment(pa.array([], pa.large_binary()))
+
+    def rows(self, data: np.ndarray, starts: np.ndarray, first: np.ndarray) -> pa.Array:
+        """A list of token ids for each row, from words that stand one after the other in ``data``.
+
+        ``starts`` has the first byte of each word, and ``first`` the number of each row's first word and their total.
+        """
+        ends = np.append(starts, len(data)).astype(np.int64)
+        met = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data)]).dictionary_encode()
+        if len(self.words) > self.MOST:
+            self.words, self.ids = self.words[:0], self.ids[:0]
+        new = met.dictionary.filter(pc.invert(pc.is_in(met.dictionary, self.words)))
+        self.words, self.ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.ids, self.segment(new)])
+        ids = self.ids.take(pc.index_in(met.dictionary, self.words).take(met.indices))
+        upto = ids.offsets.to_numpy()[first]
+        return pa.LargeListArray.from_arrays(pa.array(upto - upto[0]), ids.flatten())

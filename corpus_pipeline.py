@@ -37,9 +37,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document's tokens and where they go: ``doc_id, start, length, ids, doc_tokens, sequence_id, offset, sequence_tokens``."""
+    """Each document's tokens, 16 bits each, and where they go: ``doc_id, start, length, ids, doc_tokens, sequence_id, offset, sequence_tokens``."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.packed_tokens(packing.token_pieces(docs, tokenizer))
+    return packing.packed_tokens(packing.token_pieces(docs, tokenizer, bits=16))
 
 
 STAGES = [
