@@ -11,7 +11,7 @@ Documents that agree in a band of registers are candidates. In each bucket all
 members are first compared with two of them: the one that has most company in all
 its buckets, which is the original of a family of edited copies, and a random one,
 another in each band. That joins most families. Where a bucket still holds several
-classes, members of different classes are then compared in blocks by their registers.
+classes, members of different classes are then compared in blocks.
 Similarity is always computed exactly from the texts before a pair counts.
 """
 
@@ -36,6 +36,8 @@ REGISTERS = BANDS * ROWS
 LEAST_AGREEMENT = int(REGISTERS * THRESHOLD - 4 * np.sqrt(REGISTERS * THRESHOLD * (1 - THRESHOLD)))
 #: Members of one bucket that a task compares with as many others at a time.
 BLOCK = 1000
+#: No block has many more bytes of text than this.
+BLOCK_BYTES = 1 << 23
 U = words.U
 
 
@@ -81,7 +83,7 @@ def signatures(rows: np.ndarray, grams: np.ndarray, weights: np.ndarray, n: int)
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """``text_id, buckets, registers`` for rows of ``text_id, text``: one bucket key a band, and a byte of each register."""
+    """``text_id, buckets, registers, bytes`` for rows of ``text_id, text``: one bucket key a band, a byte of each register, and the text's length."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, at = words.text_bytes(batch[1])
@@ -95,9 +97,20 @@ def sketches(docs: DataFrame) -> DataFrame:
                 low = (words.mix(found) & U(255)).astype(np.uint8)
                 yield pa.RecordBatch.from_arrays([
                     batch[0].slice(i, j - i), pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[filled].ravel())),
-                    pa.array([x.tobytes() for x in low], pa.binary())], ["text_id", "buckets", "registers"])
+                    pa.array([x.tobytes() for x in low], pa.binary()), pa.array(np.diff(at[i:j + 1]))], ["text_id", "buckets", "registers", "bytes"])
 
-    return docs.select("text_id", "text").mapInArrow(sketch, "text_id string, buckets array<long>, registers binary")
+    return docs.select("text_id", "text").mapInArrow(sketch, "text_id string, buckets array<long>, registers binary, bytes long")
+
+
+def set_similarity(ga: np.ndarray, wa: np.ndarray, gb: np.ndarray, wb: np.ndarray) -> float:
+    """Exact probability Jaccard similarity of two sets of shingles with their weights."""
+    both, ia, ib = np.intersect1d(ga, gb, assume_unique=True, return_indices=True)
+    if not len(both):
+        return 0.0
+    xa, xb = np.r_[wa, np.zeros(len(gb) - len(both))], np.r_[np.zeros(len(ga)), np.delete(wb, ib)]
+    xb[ia] = wb[ib]
+    kinds, number = np.unique(np.stack([wa[ia], wb[ib]]), axis=1, return_counts=True)
+    return sum(n / np.maximum(xa / p, xb / q).sum() for (p, q), n in zip(kinds.T, number))
 
 
 def similarity(a: pa.Array, b: pa.Array) -> np.ndarray:
@@ -112,17 +125,41 @@ def similarity(a: pa.Array, b: pa.Array) -> np.ndarray:
 
     (da, aa), (db, ab) = words.text_bytes(a), words.text_bytes(b)
     for i in range(len(a)):
-        (ga, wa), (gb, wb) = weighted(da, aa[i:i + 2]), weighted(db, ab[i:i + 2])
-        both, ia, ib = np.intersect1d(ga, gb, assume_unique=True, return_indices=True)
-        if not len(both):
-            continue
-        xa, xb = np.r_[wa, np.zeros(len(gb) - len(both))], np.r_[np.zeros(len(ga)), np.delete(wb, ib)]
-        xb[ia] = wb[ib]
-        kinds, number = np.unique(np.stack([wa[ia], wb[ib]]), axis=1, return_counts=True)
-        out[i] = sum(n / np.maximum(xa / p, xb / q).sum() for (p, q), n in zip(kinds.T, number))
+        out[i] = set_similarity(*weighted(da, aa[i:i + 2]), *weighted(db, ab[i:i + 2]))
     return out
 
 
+class WeightedSets:
+    """The shingles of several texts, for comparing one with many."""
+
+    def __init__(self, texts: pa.Array):
+        data, at = words.text_bytes(texts)
+        rows, self.grams, self.weights = shingles(data, at)
+        self.ends = np.searchsorted(rows, np.arange(len(texts) + 1))
+        kinds, self.numbers = np.unique(self.grams, return_inverse=True)
+        self.own = np.zeros(len(kinds))
+        self.total = np.bincount(rows, self.weights, len(texts))
+
+    def set(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+        span = slice(self.ends[i], self.ends[i + 1])
+        return self.grams[span], self.weights[span]
+
+    def most_alike(self, i: int, others: np.ndarray) -> np.ndarray:
+        """At least the similarity of text ``i`` to each of ``others``; equal to it where no shingle repeats.
+
+        A shared shingle adds at most its larger weight over the sum of the larger weights of all shingles.
+        """
+        sizes = self.ends[others + 1] - self.ends[others]
+        starts = np.cumsum(sizes) - sizes
+        at = np.repeat(self.ends[others] - starts, sizes) + np.arange(sizes.sum())
+        mine = slice(self.ends[i], self.ends[i + 1])
+        self.own[self.numbers[mine]] = self.weights[mine]
+        own, weights = self.own[self.numbers[at]], self.weights[at]
+        self.own[self.numbers[mine]] = 0
+        shared = np.add.reduceat(np.minimum(own, weights), starts)
+        return np.add.reduceat(np.where(own > 0, np.maximum(own, weights), 0), starts) / (self.total[i] + self.total[others] - shared)
+
+
 def bucket_members(sketched: DataFrame) -> DataFrame:
     """``bucket, no, n`` for buckets with ``n`` > 1 members."""
     members = sketched.select("no", F.explode("buckets").alias("bucket"))
@@ -147,40 +184,50 @@ def centre_pairs(members: DataFrame, sketched: DataFrame) -> DataFrame:
         agreement("registers_a", "registers_b") >= LEAST_AGREEMENT).select("a", "b")
 
 
-def remaining_pairs(members: DataFrame, sketched: DataFrame, parts: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` that share a bucket, lie in different ``parts`` (``no, part``) and whose registers agree often enough.
+def remaining_links(members: DataFrame, sketched: DataFrame, texts: DataFrame, parts: DataFrame, threshold: float) -> DataFrame:
+    """Links ``src, dst`` between different ``parts`` (``no, part, bytes``) with texts that are alike and share a bucket.
 
     Members outside a bucket's largest part meet all others, block by block, so
-    that no task holds more than two blocks. A pair is returned once, by the
-    first bucket that it shares.
+    that no task holds more than two blocks. Texts are compared inside the blocks,
+    by the first bucket that they share. Two parts that are joined in a block are not compared again there.
     """
     def compare(group: pa.Table) -> pa.Table:
-        no, part, block = (group[c].to_numpy() for c in ("no", "part", "block"))
+        no, part, block = (group[c].to_numpy().copy() for c in ("no", "part", "block"))
         registers = np.frombuffer(b"".join(group["registers"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
         keys = group["buckets"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
         low, high, bucket = (group[c][0].as_py() for c in ("low", "high", "bucket"))
-        a, b = [], []
+        sets, joined = WeightedSets(group["text"]), part.copy()
+        src, dst = [], []
         for i in np.flatnonzero(block == low):
-            other = np.flatnonzero((block == high) & (part != part[i]) & ((low < high) | (no > no[i])))
+            other = np.flatnonzero((block == high) & (joined != joined[i]) & ((low < high) | (no > no[i])))
             other = other[(registers[other] == registers[i]).sum(1) >= LEAST_AGREEMENT]
             other = other[keys[i][(keys[other] == keys[i]).argmax(1)] == bucket]
-            a.append(np.full(len(other), no[i]))
-            b.append(no[other])
-        return pa.table({"a": np.concatenate(a or [no[:0]]), "b": np.concatenate(b or [no[:0]])})
+            if not len(other):
+                continue
+            for j in other[sets.most_alike(i, other) >= threshold - 1e-9]:
+                if joined[i] != joined[j] and set_similarity(*sets.set(i), *sets.set(j)) >= threshold - 1e-12:
+                    joined[joined == joined[j]] = joined[i]
+                    src.append(part[i])
+                    dst.append(part[j])
+        return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
 
     placed = common.written(members.join(parts, "no"), "near-duplicates")
-    sizes = placed.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("size")).groupBy("bucket").agg(
-        F.max(F.struct("size", "part")).alias("main"), F.sum("size").alias("total"))
-    mixed = common.written(sizes.filter("main.size < total").select("bucket", "main"), "near-duplicates")
-    blocks = lambda size: F.ceil(size / BLOCK).cast("int")
-    whole, stray = F.col("n") <= BLOCK, F.col("part") != F.col("main.part")
-    strays, others = F.when(whole, 1).otherwise(blocks(F.col("n") - F.col("main.size"))), F.when(whole, 0).otherwise(blocks(F.col("main.size")))
+    sizes = placed.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("size"), F.sum("bytes").alias("bytes")).groupBy("bucket").agg(
+        F.max(F.struct("size", "part", "bytes")).alias("main"), F.sum("size").alias("total"), F.sum("bytes").alias("bytes"))
+    mixed = common.written(sizes.filter("main.size < total").withColumnRenamed("bytes", "all_bytes"), "near-duplicates")
+    blocks = lambda size, length: F.ceil(F.greatest(size / BLOCK, length / BLOCK_BYTES)).cast("int")
+    whole, stray = blocks(F.col("total"), F.col("all_bytes")) <= 1, F.col("part") != F.col("main.part")
+    strays = F.when(whole, 1).otherwise(blocks(F.col("total") - F.col("main.size"), F.col("all_bytes") - F.col("main.bytes")))
+    others = F.when(whole, 0).otherwise(blocks(F.col("main.size"), F.col("main.bytes")))
     spread = lambda number: F.pmod(F.xxhash64("no"), number).cast("int")
     dealt = placed.join(mixed, "bucket").select(
         "bucket", "no", "part", F.when(whole | stray, spread(strays)).otherwise(strays + spread(F.greatest(others, F.lit(1)))).alias("block"),
         F.explode(F.sequence(F.lit(0), F.when(stray, strays + others).otherwise(strays) - 1)).alias("partner"))
     dealt = dealt.select("bucket", "no", "part", "block", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
-    return dealt.join(sketched.select("no", "buckets", "registers"), "no").groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long")
+    dealt = common.written(dealt, "near-duplicates")
+    needed = sketched.join(dealt.select("no").distinct(), "no").select("no", "text_id", "buckets", "registers")
+    known = common.written(texts.join(needed, "text_id").dropDuplicates(["no"]).select("no", "buckets", "registers", "text"), "near-duplicates")
+    return dealt.join(known, "no").groupBy("bucket", "low", "high").applyInArrow(compare, "src long, dst long")
 
 
 def links(docs: DataFrame, sketched: DataFrame, pairs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -202,10 +249,9 @@ def parts_of(docs: DataFrame, sketched: DataFrame, threshold: float = THRESHOLD)
     """``no, part``: the connected part of alike texts that each text belongs to, named by its smallest ``no``."""
     members = bucket_members(sketched)
     near = connected_components(links(docs, sketched, centre_pairs(members, sketched), threshold).toDF("src", "dst"))
-    parts = common.written(sketched.select("no").join(near, F.col("no") == F.col("vertex"), "left").select(
-        "no", F.coalesce("component", "no").alias("part")), "near-duplicates")
-    more = links(docs, sketched, remaining_pairs(members, sketched, parts), threshold)
-    bridges = more.join(parts.toDF("a", "src"), "a").join(parts.toDF("b", "dst"), "b").select("src", "dst")
+    parts = common.written(sketched.select("no", "bytes").join(near, F.col("no") == F.col("vertex"), "left").select(
+        "no", F.coalesce("component", "no").alias("part"), "bytes"), "near-duplicates")
+    bridges = remaining_links(members, sketched, docs, parts, threshold)
     return parts.join(connected_components(bridges), F.col("part") == F.col("vertex"), "left").select(
         "no", F.coalesce("component", "part").alias("part"))
 
@@ -223,7 +269,8 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold:
     empty text, and texts without words are near to no other text.
     """
     named = docs.select(F.col(key).alias("key"), text_id(text).alias("text_id"), F.col(text).alias("text"))
-    sketched = sketches(named).groupBy("text_id").agg(F.first("buckets").alias("buckets"), F.first("registers").alias("registers"))
+    sketched = sketches(named).groupBy("text_id").agg(
+        F.first("buckets").alias("buckets"), F.first("registers").alias("registers"), F.first("bytes").alias("bytes"))
     sketched = common.with_row_id(sketched, "no", "near-duplicates")
     parts = parts_of(named.select("text_id", "text"), sketched, threshold)
     rows = named.groupBy("text_id").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("n"))
