@@ -107,11 +107,12 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "y", key: str = "d
         return pa.array([x.astype(np.int32) for x in text_features(texts)], pa.list_(pa.int32()))
 
     rows = common.bounded_sample(labelled.filter(F.col(label).isNotNull()), key, max_rows)
-    got = rows.select(features(F.col(text)).alias("f"), F.col(label).cast("double").alias("y"),
-                      F.xxhash64(text).alias("h")).toArrow().sort_by([("h", "ascending"), ("y", "ascending")])
-    lists = got["f"].combine_chunks()
-    ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))[:-1]
-    return train_ftrl(np.split(lists.flatten().to_numpy(), ends) if len(got) else [], got["y"].to_numpy())
+    got = rows.select(features(F.col(text)).alias("f"), F.col(label).cast("double").alias("y"), F.xxhash64(text).alias("h")).toArrow()
+    labels = got["y"].to_numpy()
+    # Rows stay where they arrived: the lists may take most of the memory that Spark's driver has to spare.
+    lists = [x for c in got["f"].chunks for x in np.split(c.flatten().to_numpy(), np.cumsum(c.value_lengths().to_numpy())[:-1])] if len(got) else []
+    order = np.lexsort((labels, got["h"].to_numpy()))
+    return train_ftrl([lists[i] for i in order], labels[order])
 
 
 def score(model: ToxicityModel, text: Column) -> Column:
