@@ -76,7 +76,7 @@ def test_pieces_equal_those_of_whole_texts(spark, piece_model):
 
 
 def test_small_tables_of_words_give_the_same_pieces(monkeypatch, piece_model):
-    monkeypatch.setattr(pieces, "TABLE_BYTES", 10)
+    monkeypatch.setattr(pieces, "BLOCK_BYTES", 10)
     encoder = pieces.PieceEncoder(piece_model)
     texts = pa.array(["", "a b  c", None, "one very long text of many words", " b", ""])
     assert encoder.by_word and encoder.encode(texts).to_pylist() == encoder.model.encode([t or "" for t in texts.to_pylist()])
