@@ -72,8 +72,8 @@ def text_form(c: Column, dt: T.DataType) -> Column:
     """Text of a cell as a tabular tool prints it.
 
     Integers as digits, doubles as plain decimals that always keep a
-    fractional part (``1`` differs from ``1.0``), booleans as ``true`` /
-    ``false``, times in ISO form, text unchanged.  NaN prints as ``nan``.
+    fractional part (``1`` differs from ``1.0``), in scientific form where ten
+    decimals do not hold them, booleans as ``true`` / ``false``, times in ISO form, text unchanged.  NaN prints as ``nan``.
     """
     if is_string(dt):
         return c
@@ -89,7 +89,7 @@ def text_form(c: Column, dt: T.DataType) -> Column:
             .when(F.isnan(c), F.lit("nan"))
             .when(c == F.lit(float("inf")), F.lit("inf"))
             .when(c == F.lit(float("-inf")), F.lit("-inf"))
-            .when(big, c.cast("string"))
+            .when(big | (plain.cast("double") != c), c.cast("string"))
             .otherwise(plain)
         )
     if isinstance(dt, T.DecimalType):

@@ -2,12 +2,14 @@
 
 A column's name decides which checks it gets: an e-mail rule, a phone rule,
 whether it is an identifier (ignored when looking for repeated rows) and
-whether its text holds dates.  Every default here can be overridden by the
-callers' keyword arguments.
+whether its text holds dates.  ``Roles`` states them instead of guessing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,9 +33,6 @@ CSV_NULL_TOKENS = (
     "<NA>", "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-# Month-first layouts accepted for typed-in dates, tried in this order.
-DATE_FORMATS = ("M/d/yyyy", "M/d/yyyy H:mm", "yyyy-M-d", "yyyy-M-d H:mm:ss")
-
 # Text that reads as a number, once thousands separators are removed.
 NUMERIC_TEXT_PATTERN = r"^[-+]?[0-9]+(\.[0-9]+)?$"
 
@@ -61,24 +60,6 @@ def is_phone_column(name: str, hints: tuple[str, ...] = PHONE_HINTS) -> bool:
     return _has(name, hints)
 
 
-def is_id_column(name: str, hints: tuple[str, ...] = ID_HINTS) -> bool:
-    return _has(name, hints)
-
-
-def is_date_column(name: str, hints: tuple[str, ...] = DATE_HINTS) -> bool:
-    return _has(name, hints)
-
-
-def rules_for(name: str) -> list[str]:
-    """Names of the format checks a column gets, in report order."""
-    out = []
-    if is_email_column(name):
-        out.append("email_format")
-    if is_phone_column(name):
-        out.append("phone_format")
-    return out
-
-
 def hint_sql(name_col: Column, hints: tuple[str, ...]) -> Column:
     """The same name test as a Column, for names held in data."""
     low = F.lower(name_col)
@@ -88,6 +69,39 @@ def hint_sql(name_col: Column, hints: tuple[str, ...]) -> Column:
     return cond
 
 
+@dataclass(frozen=True)
+class Roles:
+    """Which columns hold e-mail addresses, phone numbers and ids.
+
+    A list of names decides a role alone, compared exactly; names that a table
+    lacks do no harm. None guesses the role from fragments of the name.
+    """
+
+    email: Sequence[str] | None = None
+    phone: Sequence[str] | None = None
+    id: Sequence[str] | None = None
+
+    def _of(self, role: str) -> tuple[Sequence[str] | None, tuple[str, ...]]:
+        return getattr(self, role), {"email": EMAIL_HINTS, "phone": PHONE_HINTS, "id": ID_HINTS}[role]
+
+    def has(self, role: str, name: str) -> bool:
+        stated, hints = self._of(role)
+        return _has(name, hints) if stated is None else name in stated
+
+    def column(self, role: str, name: Column) -> Column:
+        """The same test for names held in data."""
+        stated, hints = self._of(role)
+        return hint_sql(name, hints) if stated is None else name.isin(list(stated))
+
+    def checks(self, name: str) -> list[str]:
+        """Names of the format checks a column gets, in report order."""
+        return [f"{role}_format" for role in ("email", "phone") if self.has(role, name)]
+
+
+#: Every role guessed from the column's name.
+GUESSED = Roles()
+
+
 def email_invalid(text: Column, nulls_invalid: bool = True) -> Column:
     """Failure of the e-mail rule on a text cell.  Empty text passes."""
     bad = (text != F.lit("")) & ~text.rlike(EMAIL_PATTERN)

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cleanlens.functions import rules
-from cleanlens.functions.exprs import round_half_up
+from cleanlens.functions.exprs import round_half_up, strip_ws
+from cleanlens.operators.stats import grouped_medians
 
 INT_PATTERN = r"^[-+]?[0-9]+$"
 FLOAT_PATTERN = r"^[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"
@@ -83,11 +84,12 @@ def typed_cells(cells: DataFrame, types: DataFrame) -> DataFrame:
                     text.alias("day_text"))
 
 
-def column_stats(tcells: DataFrame, columns: DataFrame, nulls_invalid: bool = True) -> DataFrame:
+def column_stats(tcells: DataFrame, columns: DataFrame, nulls_invalid: bool = True,
+                 roles: rules.Roles = rules.GUESSED) -> DataFrame:
     """Per ``(version, position, column)``: nulls, present, distinct present
-    values and failures of each format rule the column's name selects."""
-    email = rules.hint_sql(F.col("column"), rules.EMAIL_HINTS)
-    phone = rules.hint_sql(F.col("column"), rules.PHONE_HINTS)
+    values and failures of each format rule that the column's role selects."""
+    email = roles.column("email", F.col("column"))
+    phone = roles.column("phone", F.col("column"))
     t = F.col("text")
     c = tcells.groupBy("version", "position").agg(
         F.count_if(F.col("is_null")).alias("nulls"), F.count_if(~F.col("is_null")).alias("present"),
@@ -99,15 +101,15 @@ def column_stats(tcells: DataFrame, columns: DataFrame, nulls_invalid: bool = Tr
     return j.select("version", "position", "column",
                     *[F.coalesce(F.col(k), F.lit(0)).cast("bigint").alias(k)
                       for k in ("nulls", "present", "distinct", "email_bad", "phone_bad")],
-                    rules.hint_sql(F.col("column"), rules.EMAIL_HINTS).alias("email_rule"),
-                    rules.hint_sql(F.col("column"), rules.PHONE_HINTS).alias("phone_rule"))
+                    roles.column("email", F.col("column")).alias("email_rule"),
+                    roles.column("phone", F.col("column")).alias("phone_rule"))
 
 
-def duplicate_counts(tcells: DataFrame, columns: DataFrame) -> DataFrame:
+def duplicate_counts(tcells: DataFrame, columns: DataFrame, roles: rules.Roles = rules.GUESSED) -> DataFrame:
     """``(version, dup)``: rows in groups of two or more equal rows, compared on
-    the columns whose names are not id-like (all of them if every one is),
+    the columns that are not ids (all of them if every one is),
     missing values equal and times cut to the day."""
-    idlike = rules.hint_sql(F.col("column"), rules.ID_HINTS)
+    idlike = roles.column("id", F.col("column"))
     per_version = columns.groupBy("version").agg(F.count_if(~idlike).alias("_kept"))
     use = columns.join(per_version, "version").filter(~idlike | (F.col("_kept") == 0)).select("version", "position")
     keyed = tcells.join(use, ["version", "position"]).groupBy("version", "record_no").agg(
@@ -116,13 +118,14 @@ def duplicate_counts(tcells: DataFrame, columns: DataFrame) -> DataFrame:
     return groups.groupBy("version").agg(F.sum(F.when(F.col("_cnt") > 1, F.col("_cnt")).otherwise(0)).alias("dup"))
 
 
-def version_scores(tcells: DataFrame, columns: DataFrame, versions: DataFrame) -> DataFrame:
+def version_scores(tcells: DataFrame, columns: DataFrame, versions: DataFrame,
+                   roles: rules.Roles = rules.GUESSED) -> DataFrame:
     """Per version: size, missing and duplicate figures and every quality score.
 
     ``versions`` holds ``(version, rows, cols)``; a version without records
     scores uniqueness 0 and the other dimensions 100.
     """
-    st = column_stats(tcells, columns).join(versions.select("version", F.col("rows").alias("n")), "version")
+    st = column_stats(tcells, columns, roles=roles).join(versions.select("version", F.col("rows").alias("n")), "version")
     den = F.greatest(F.col("n"), F.lit(1))
     inv = F.when(F.col("email_rule"), F.col("email_bad")).otherwise(0) + F.when(
         F.col("phone_rule"), F.col("phone_bad")).otherwise(0)
@@ -133,7 +136,7 @@ def version_scores(tcells: DataFrame, columns: DataFrame, versions: DataFrame) -
     per = st.groupBy("version").agg(F.sum("nulls").alias("_nulls"), F.avg("_vpct").alias("_vavg"),
                                     F.max("_upct").alias("_umax"), F.avg("_upct").alias("_uavg"),
                                     F.sum("_issues").alias("_issues"))
-    dup = duplicate_counts(tcells, columns)
+    dup = duplicate_counts(tcells, columns, roles)
     j = versions.join(per, "version", "left").join(dup, "version", "left")
     n, k = F.col("rows"), F.col("cols")
     cells_total = n * k
@@ -161,19 +164,65 @@ def version_scores(tcells: DataFrame, columns: DataFrame, versions: DataFrame) -
 
 
 def missing_by_column(tcells: DataFrame, columns: DataFrame, versions: DataFrame) -> DataFrame:
-    st = column_stats(tcells, columns).join(versions.select("version", "rows"), "version")
-    return st.filter(F.col("nulls") > 0).select(
-        "version", "column", F.col("nulls").alias("missing_count"),
-        _pct(F.col("nulls"), F.col("rows")).alias("missing_percent"))
+    return missing_report(column_stats(tcells, columns).join(versions.select("version", "rows"), "version")).drop("position")
 
 
 def candidate_keys(tcells: DataFrame, columns: DataFrame, versions: DataFrame) -> DataFrame:
-    st = column_stats(tcells, columns).join(versions.select("version", "rows"), "version")
+    u = uniqueness_report(column_stats(tcells, columns).join(versions.select("version", "rows"), "version"))
+    return u.filter("is_candidate_key").select("version", "column", "non_null_count", "distinct_count", "uniqueness_percent")
+
+
+# Reports by column, from ``column_stats`` joined with each version's ``rows``.
+
+def missing_report(stats: DataFrame) -> DataFrame:
+    return stats.filter(F.col("nulls") > 0).select("version", "position", "column", F.col("nulls").alias("missing_count"),
+                                                   _pct(F.col("nulls"), F.col("rows")).alias("missing_percent"))
+
+
+def uniqueness_report(stats: DataFrame) -> DataFrame:
     pct = _pct(F.col("distinct"), F.greatest(F.col("rows"), F.lit(1)))
-    return st.withColumn("uniqueness_percent", pct).filter(
-        (F.col("distinct") == F.col("present")) & (F.col("uniqueness_percent") >= 95.0)).select(
-        "version", "column", F.col("present").alias("non_null_count"), F.col("distinct").alias("distinct_count"),
-        "uniqueness_percent")
+    return stats.select("version", "position", "column", F.col("present").alias("non_null_count"), F.col("distinct").alias("distinct_count"),
+                        pct.alias("uniqueness_percent"), ((F.col("distinct") == F.col("present")) & (pct >= 95.0)).alias("is_candidate_key"))
+
+
+def validity_report(stats: DataFrame) -> DataFrame:
+    den = F.greatest(F.col("rows"), F.lit(1))
+    invalid = F.when(F.col("email_rule"), F.col("email_bad")).otherwise(0) + F.when(F.col("phone_rule"), F.col("phone_bad")).otherwise(0)
+    valid = F.greatest(F.lit(0), den - invalid)
+    return stats.select("version", "position", "column", invalid.alias("invalid_count"), valid.alias("valid_count"), _pct(valid, den).alias("validity_percent"))
+
+
+def consistency_report(stats: DataFrame) -> DataFrame:
+    checks = F.array(*[F.struct(F.lit(f"{c}_format").alias("check"), F.when(F.col(f"{c}_rule"), F.col(f"{c}_bad")).alias("invalid_count"))
+                       for c in ("email", "phone")])
+    return stats.select("version", "position", "column", F.inline(checks)).filter("invalid_count > 0")
+
+
+def numeric_profile(tcells: DataFrame, columns: DataFrame) -> DataFrame:
+    """Range, centre, spread and sign counts of every bigint or double column with a present value; NaN counts as null."""
+    keys = ["version", "position"]
+    number = F.when(F.col("type") == "bigint", F.col("text").cast("double")).otherwise(as_double(F.when(~F.col("is_null"), F.col("raw"))))
+    values = tcells.filter(F.col("type").isin("bigint", "double")).select(*keys, F.nanvl(number, F.lit(None).cast("double")).alias("v"))
+    v, n = F.col("v"), F.count(F.lit(1))
+    found = values.groupBy(*keys).agg(
+        F.min("v").alias("min"), F.max("v").alias("max"), F.avg("v").alias("mean"), F.coalesce(F.stddev_samp("v"), F.lit(0.0)).alias("std"),
+        F.count_if(v.isNull()).alias("null_count"), F.count_if(v == 0).alias("zero_count"), F.count_if(v < 0).alias("negative_count"),
+        F.count_if(v > 0).alias("positive_count"), _pct(F.count_if(v == 0), n).alias("zero_percent"), _pct(F.count_if(v.isNull()), n).alias("null_percent"))
+    whole = found.join(grouped_medians(values.filter("v IS NOT NULL"), keys, "v"), keys).join(columns, keys)
+    return whole.select(*keys, "column", "min", "max", "mean", "median", "std", "null_count", "zero_count", "negative_count", "positive_count",
+                        "zero_percent", "null_percent")
+
+
+def text_profile(tcells: DataFrame, stats: DataFrame) -> DataFrame:
+    """Lengths, blanks, nulls and distinct values of every string column with a value."""
+    keys, text, n = ["version", "position"], F.col("text"), F.count(F.lit(1))
+    blank = F.count_if(text.isNotNull() & (strip_ws(text) == ""))
+    found = tcells.filter("type = 'string'").groupBy(*keys).agg(
+        F.avg(F.char_length(text)).alias("avg_length"), F.min(F.char_length(text)).alias("min_length"), F.max(F.char_length(text)).alias("max_length"),
+        F.count_if(text.isNull()).alias("null_count"), blank.alias("blank_count"), _pct(blank, n).alias("blank_percent"),
+        _pct(F.count_if(text.isNull()), n).alias("null_percent"))
+    return found.filter("avg_length IS NOT NULL").join(stats.select(*keys, "column", F.col("distinct").alias("distinct_count")), keys).select(
+        *keys, "column", "avg_length", "min_length", "max_length", "null_count", "blank_count", "blank_percent", "null_percent", "distinct_count")
 
 
 def duplicate_column_values(tcells: DataFrame, columns: DataFrame, versions: DataFrame) -> DataFrame:

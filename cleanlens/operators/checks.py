@@ -31,7 +31,8 @@ def _pct(num: Column, den: Column) -> Column:
     return round_half_up(num.cast("double") / den.cast("double") * F.lit(100.0))
 
 
-def counters(df: DataFrame, exclude: Iterable[str] = DEFAULT_EXCLUDE, nulls_invalid: bool = True) -> DataFrame:
+def counters(df: DataFrame, exclude: Iterable[str] = DEFAULT_EXCLUDE, nulls_invalid: bool = True,
+             roles: rules.Roles = rules.GUESSED) -> DataFrame:
     """One row: ``n`` plus, per data column at position i, ``m<i>`` (missing
     cells) and ``<check><i>`` (failures of each format rule it gets)."""
     cols = data_columns(df, exclude)
@@ -41,7 +42,7 @@ def counters(df: DataFrame, exclude: Iterable[str] = DEFAULT_EXCLUDE, nulls_inva
         c = F.col(f"_c{i}")
         aggs.append(F.count_if(missing(c, dt)).alias(f"m{i}"))
         text = text_form(present(c, dt), dt)
-        for check in rules.rules_for(name):
+        for check in roles.checks(name):
             pred = rules.RULE_PREDICATES[check](text, nulls_invalid)
             aggs.append(F.count_if(pred).alias(f"{check}{i}"))
     return pdf.agg(*aggs)
@@ -136,43 +137,46 @@ def uniqueness_score(df: DataFrame, exclude: Iterable[str] = DEFAULT_EXCLUDE) ->
     return u.agg(score.cast("double").alias("agg_uniqueness_percent"), best.alias("best_column"))
 
 
-def format_issues(df: DataFrame, exclude: Iterable[str] = DEFAULT_EXCLUDE, nulls_invalid: bool = True) -> DataFrame:
+def format_issues(df: DataFrame, exclude: Iterable[str] = DEFAULT_EXCLUDE, nulls_invalid: bool = True,
+                  roles: rules.Roles = rules.GUESSED) -> DataFrame:
     """``(column, check, invalid_count)`` for each failing (column, rule) pair."""
     cols = data_columns(df, exclude)
-    agg = counters(df, exclude, nulls_invalid)
+    agg = counters(df, exclude, nulls_invalid, roles)
     rows = [
         {"column": F.lit(name), "check": F.lit(check), "invalid_count": F.col(f"{check}{i}")}
-        for i, name, _ in cols for check in rules.rules_for(name)
+        for i, name, _ in cols for check in roles.checks(name)
     ]
     out = unpivot_row(agg, rows, "column string, check string, invalid_count bigint")
     return out.filter(F.col("invalid_count") > 0)
 
 
-def email_format(df: DataFrame, exclude: Iterable[str] = DEFAULT_EXCLUDE, nulls_invalid: bool = True) -> DataFrame:
-    return format_issues(df, exclude, nulls_invalid).filter(F.col("check") == "email_format")
+def email_format(df: DataFrame, exclude: Iterable[str] = DEFAULT_EXCLUDE, nulls_invalid: bool = True,
+                 roles: rules.Roles = rules.GUESSED) -> DataFrame:
+    return format_issues(df, exclude, nulls_invalid, roles).filter(F.col("check") == "email_format")
 
 
-def phone_format(df: DataFrame, exclude: Iterable[str] = DEFAULT_EXCLUDE, nulls_invalid: bool = True) -> DataFrame:
-    return format_issues(df, exclude, nulls_invalid).filter(F.col("check") == "phone_format")
+def phone_format(df: DataFrame, exclude: Iterable[str] = DEFAULT_EXCLUDE, nulls_invalid: bool = True,
+                 roles: rules.Roles = rules.GUESSED) -> DataFrame:
+    return format_issues(df, exclude, nulls_invalid, roles).filter(F.col("check") == "phone_format")
 
 
-def validity_by_column(df: DataFrame, exclude: Iterable[str] = DEFAULT_EXCLUDE) -> DataFrame:
+def validity_by_column(df: DataFrame, exclude: Iterable[str] = DEFAULT_EXCLUDE, roles: rules.Roles = rules.GUESSED) -> DataFrame:
     """``(column, invalid_count, valid_count, validity_percent)`` for every data column."""
     cols = data_columns(df, exclude)
-    agg = counters(df, exclude)
+    agg = counters(df, exclude, roles=roles)
     den = F.greatest(F.col("n"), F.lit(1))
     rows = []
     for i, name, _ in cols:
-        inv = sum((F.col(f"{c}{i}") for c in rules.rules_for(name)), F.lit(0).cast("bigint"))
+        inv = sum((F.col(f"{c}{i}") for c in roles.checks(name)), F.lit(0).cast("bigint"))
         valid = F.greatest(F.lit(0).cast("bigint"), den - inv)
         rows.append({"column": F.lit(name), "invalid_count": inv, "valid_count": valid,
                      "validity_percent": _pct(valid, den)})
     return unpivot_row(agg, rows, "column string, invalid_count bigint, valid_count bigint, validity_percent double")
 
 
-def validity_score(df: DataFrame, exclude: Iterable[str] = DEFAULT_EXCLUDE) -> DataFrame:
+def validity_score(df: DataFrame, exclude: Iterable[str] = DEFAULT_EXCLUDE, roles: rules.Roles = rules.GUESSED) -> DataFrame:
     """``avg_validity_percent``: plain mean of the per-column percentages."""
-    v = validity_by_column(df, exclude)
+    v = validity_by_column(df, exclude, roles)
     score = F.when(F.count(F.lit(1)) == 0, F.lit(100.0)).otherwise(round_half_up(F.avg("validity_percent")))
     return v.agg(score.cast("double").alias("avg_validity_percent"))
 
@@ -188,11 +192,11 @@ def completeness_expr(cols) -> Column:
         round_half_up(F.lit(100.0) - cells.cast("double") / total.cast("double") * F.lit(100.0)))
 
 
-def validity_percent_exprs(cols) -> list[Column]:
+def validity_percent_exprs(cols, roles: rules.Roles = rules.GUESSED) -> list[Column]:
     den = F.greatest(F.col("n"), F.lit(1))
     out = []
     for i, name, _ in cols:
-        inv = sum((F.col(f"{c}{i}") for c in rules.rules_for(name)), F.lit(0).cast("bigint"))
+        inv = sum((F.col(f"{c}{i}") for c in roles.checks(name)), F.lit(0).cast("bigint"))
         out.append(_pct(F.greatest(F.lit(0).cast("bigint"), den - inv), den))
     return out
 
@@ -212,6 +216,6 @@ def uniqueness_expr(cols) -> Column:
     return F.when(top >= F.lit(90.0), top).otherwise(mean_score(pcts))
 
 
-def issue_count_expr(cols) -> Column:
-    terms = [F.when(F.col(f"{c}{i}") > 0, F.lit(1)).otherwise(F.lit(0)) for i, name, _ in cols for c in rules.rules_for(name)]
+def issue_count_expr(cols, roles: rules.Roles = rules.GUESSED) -> Column:
+    terms = [F.when(F.col(f"{c}{i}") > 0, F.lit(1)).otherwise(F.lit(0)) for i, name, _ in cols for c in roles.checks(name)]
     return sum(terms, F.lit(0))

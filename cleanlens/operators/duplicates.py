@@ -33,13 +33,13 @@ SIGNATURE_ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789_"
 
 
 def exact_subset(df: DataFrame, exclude: Iterable[str] = DEFAULT_EXCLUDE,
-                 id_hints: tuple[str, ...] = rules.ID_HINTS) -> tuple[list[tuple[int, str, T.DataType]], str]:
+                 roles: rules.Roles = rules.GUESSED) -> tuple[list[tuple[int, str, T.DataType]], str]:
     """Columns compared when counting repeated rows, and how to report them.
 
     Id-like columns are ignored unless every data column is one.
     """
     cols = data_columns(df, exclude)
-    kept = [c for c in cols if not rules.is_id_column(c[1], id_hints)]
+    kept = [c for c in cols if not roles.has("id", c[1])]
     if not kept:
         return cols, "ALL"
     if len(kept) == len(cols):
@@ -48,13 +48,13 @@ def exact_subset(df: DataFrame, exclude: Iterable[str] = DEFAULT_EXCLUDE,
 
 
 def duplicates_exact(df: DataFrame, exclude: Iterable[str] = DEFAULT_EXCLUDE,
-                     id_hints: tuple[str, ...] = rules.ID_HINTS) -> DataFrame:
+                     roles: rules.Roles = rules.GUESSED) -> DataFrame:
     """``(duplicate_rows_count, duplicate_rows_percent, subset_used)``.
 
     Times are cut to the day, missing values (null or NaN) are equal, and
     every member of a group of two or more rows is counted.
     """
-    subset, used = exact_subset(df, exclude, id_hints)
+    subset, used = exact_subset(df, exclude, roles)
     pdf = by_position(df)
     keys = [day_cut(present(F.col(f"_c{i}"), dt), dt).alias(f"k{i}") for i, _, dt in subset]
     n = pdf.agg(F.count(F.lit(1)).alias("n"))

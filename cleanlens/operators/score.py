@@ -34,20 +34,20 @@ def consistency_expr(issues: Column) -> Column:
     return F.greatest(F.lit(0.0), F.lit(100.0) - F.lit(rules.CONSISTENCY_PENALTY) * issues.cast("double"))
 
 
-def score_frame(df: DataFrame, exclude: Iterable[str] = DEFAULT_EXCLUDE) -> DataFrame:
+def score_frame(df: DataFrame, exclude: Iterable[str] = DEFAULT_EXCLUDE, roles: rules.Roles = rules.GUESSED) -> DataFrame:
     """One row: ``n``, ``k`` and every dimension, plus the summary figures
     (``overall_missing_score``, ``duplicate_rows_percent``) they come from."""
     cols = data_columns(df, exclude)
-    cnt = checks.counters(df, exclude)
+    cnt = checks.counters(df, exclude, roles=roles)
     dst = checks.distinct_counts(df, exclude).drop("n")
-    dup = duplicates_exact(df, exclude).select("duplicate_rows_percent")
+    dup = duplicates_exact(df, exclude, roles).select("duplicate_rows_percent")
     j = cnt.crossJoin(dst).crossJoin(dup)
     parts = {
         "completeness_score": checks.completeness_expr(cols),
-        "validity_score": checks.mean_score(checks.validity_percent_exprs(cols)),
+        "validity_score": checks.mean_score(checks.validity_percent_exprs(cols, roles)),
         "duplicate_score": F.lit(100.0) - F.col("duplicate_rows_percent"),
         "uniqueness_score": checks.uniqueness_expr(cols),
-        "consistency_score": consistency_expr(checks.issue_count_expr(cols)),
+        "consistency_score": consistency_expr(checks.issue_count_expr(cols, roles)),
     }
     staged = j.select(F.col("n").cast("bigint").alias("total_rows"), F.lit(len(cols)).cast("int").alias("total_columns"),
                       F.col("duplicate_rows_percent"), *[v.cast("double").alias(k) for k, v in parts.items()])
@@ -57,9 +57,9 @@ def score_frame(df: DataFrame, exclude: Iterable[str] = DEFAULT_EXCLUDE) -> Data
         F.col("completeness_score").alias("overall_missing_score"))
 
 
-def quality_dimensions(df: DataFrame, exclude: Iterable[str] = DEFAULT_EXCLUDE) -> DataFrame:
+def quality_dimensions(df: DataFrame, exclude: Iterable[str] = DEFAULT_EXCLUDE, roles: rules.Roles = rules.GUESSED) -> DataFrame:
     """The seven scores as one row."""
-    return score_frame(df, exclude).select(*DIMENSIONS)
+    return score_frame(df, exclude, roles).select(*DIMENSIONS)
 
 
 def health_score(df: DataFrame, exclude: Iterable[str] = DEFAULT_EXCLUDE) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ACCURACY = 10000
@@ -66,6 +66,23 @@ def _narrow(sel: DataFrame, brackets: list[_Bracket], accuracy: int) -> None:
             b.rank -= size
 
 
+def grouped_medians(df: DataFrame, keys: Sequence[str], value: str, accuracy: int = ACCURACY) -> DataFrame:
+    """``keys`` and the exact ``median`` of each group's values, of which none is null.
+
+    Two approximate quantiles enclose the middle of a group. Only the values
+    between them are put in order, with the number of values below.
+    """
+    v, margin = F.col(value), 3 / accuracy
+    cuts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(v, [0.5 - margin, 0.5 + margin], accuracy).alias("cut"))
+    near = df.join(cuts, list(keys)).filter(v <= F.col("cut")[1])
+    low = F.when(v >= F.col("cut")[0], v)
+    counted = near.groupBy(*keys, low.alias("v"), "n").agg(F.count(F.lit(1)).alias("c"))
+    upto = F.sum("c").over(Window.partitionBy(*keys).orderBy(F.col("v").asc_nulls_first()))
+    middle = lambda rank: F.min(F.when((F.col("upto") > rank) & F.col("v").isNotNull(), F.col("v")))
+    return counted.withColumn("upto", upto).groupBy(*keys).agg(
+        ((middle(F.floor((F.col("n") - 1) / 2)) + middle(F.floor(F.col("n") / 2))) / 2).alias("median"))
+
+
 def approx_medians(df: DataFrame, items: Sequence[tuple[str, Column]], accuracy: int = ACCURACY) -> dict[str, float | None]:
     """Median within ``1 / accuracy`` of the middle rank, always a present value."""
     if not items:

@@ -184,7 +184,7 @@ def invalid_contact_rows(spark, tables_dir, out_dir: str | None = None):
     fails = []
     for f in recs.schema.fields:
         text = text_form(present(col(f.name), f.dataType), f.dataType)
-        for check in rules.rules_for(f.name):
+        for check in rules.GUESSED.checks(f.name):
             fails.append(F.when(rules.RULE_PREDICATES[check](text, nulls_invalid=False), F.lit(f.name)))
     failed = F.array_distinct(F.array_compact(F.array(*fails))) if fails else F.array().cast("array<string>")
     tagged = recs.withColumn("failed_columns", failed)
@@ -311,14 +311,12 @@ def upload_scan_and_clean(spark, tables_dir, out_dir: str | None = None):
                       F.col("duplicate_rows_percent").alias("duplicate_percent"),
                       F.col("overall_quality_score").alias("health_score"))
     sinks.append_history(spark, hist, f"{base}/scan_history")
-    before = raw.select(F.col("total_rows").alias("rows_before"))
     removed = F.col("rows_before") - F.lit(rows_after)
     pct = F.when(F.col("rows_before") == 0, F.lit(0.0)).otherwise(
         F.floor(removed.cast("double") / F.col("rows_before").cast("double") * 10000.0 + 0.5) / 100.0)
     out = raw.select(*score.DIMENSIONS, F.col("total_rows").alias("rows_before")).select(
         *score.DIMENSIONS, F.col("rows_before").cast("bigint"), F.lit(rows_after).cast("bigint").alias("rows_after"),
         removed.cast("bigint").alias("removed_rows_count"), pct.cast("double").alias("removed_rows_percent"))
-    del before
     return out
 
 

@@ -9,6 +9,7 @@ scan history) write below the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import functools
 import logging
 
 import pandas as pd
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cleanlens.functions import rules
+from cleanlens.functions.exprs import round_half_up
 from cleanlens.functions.similarity import similarity
 from cleanlens.operators import cells as C
 from cleanlens.operators.normalize import (
@@ -66,8 +68,8 @@ class VersionSet:
             "version", "position", "column", F.coalesce("inferred_type", F.lit("double")).alias("inferred_type"),
             F.coalesce("null_count", F.lit(0)).cast("bigint").alias("null_count"))
 
-    def scores(self) -> DataFrame:
-        return C.version_scores(self.tcells, self.columns, self.versions())
+    def scores(self, roles: rules.Roles = rules.GUESSED) -> DataFrame:
+        return C.version_scores(self.tcells, self.columns, self.versions(), roles)
 
 
 # Parsing and listing ------------------------------------------------------------
@@ -238,8 +240,11 @@ def drift_between_versions(vs: VersionSet, sample: int | None = 200, threshold:
                                             + F.size("type_changes")).cast("int"))
 
 
-def version_drift(spark, tables_dir):
-    return drift_between_versions(VersionSet(lines(spark, tables_dir)))
+def version_drift(spark, tables_dir, out_dir: str | None = None):
+    """Drift of every version against the one before it, also written as ``schema_diffs.json``."""
+    found = written(drift_between_versions(VersionSet(lines(spark, tables_dir))), "version-drift")
+    sinks.write_json_lines(found, out_dir or run_dir(spark, "version_drift"), "schema_diffs.json")
+    return found
 
 
 # Preprocessing -----------------------------------------------------------------------------
@@ -318,51 +323,48 @@ SCAN_COLUMNS = ("version", "total_rows", "total_columns", "overall_missing_score
                 "data_health_score", "completeness_score", "validity_score", "uniqueness_score", "consistency_score")
 
 
+def log_skipped(vs: VersionSet) -> None:
+    """Say which files of the scope are skipped, and why."""
+    skipped = L.unreadable_csv_files(vs.lines, vs.rec)
+    if vs.scope != "all":
+        skipped = skipped.filter(F.col("archive").isNull() if vs.scope == "plain" else F.col("archive").isNotNull())
+    for r in skipped.toLocalIterator():
+        log.info("skipping %s%s: %s", f"{r['archive']}/" if r["archive"] else "", r["path"], r["reason"])
+
+
+def scored_versions(vs: VersionSet, out_dir: str, roles: rules.Roles = rules.GUESSED) -> DataFrame:
+    """Scores of all versions in one job.
+
+    If that job fails, versions are scored one at a time, so that one bad version yields an entry in
+    ``errors`` below ``out_dir`` and the others still get their row.
+    """
+    spark = vs.lines.sparkSession
+    try:
+        return written(vs.scores(roles), "uploads")
+    except Exception as exc:
+        log.warning("batch scan failed (%s); scanning versions one by one", exc)
+    scores, errors = spark.createDataFrame([], C.version_scores(vs.tcells, vs.columns, vs.versions(), roles).schema), []
+    for (v,) in vs.manifest.select("version").collect():
+        try:
+            only = [df.filter(F.col("version") == v) for df in (vs.tcells, vs.columns, vs.versions())]
+            scores = scores.unionByName(written(C.version_scores(*only, roles), "uploads"))
+        except Exception as exc:
+            errors.append((v, str(exc)))
+    sinks.write_parquet(spark.createDataFrame(errors, "version string, error string"), out_dir, "errors")
+    return scores
+
+
 def scan_versions(spark: SparkSession, lines_df: DataFrame, scope: str, out_dir: str, export: bool = True,
-                  history_path: str | None = None) -> DataFrame:
+                  history_path: str | None = None, roles: rules.Roles = rules.GUESSED) -> DataFrame:
     """Scan every readable version of ``scope``; skip the rest with a message.
 
-    All versions are scored in one job.  If that job fails, versions are
-    retried one at a time so that one bad version yields an error entry and
-    the others still get their row.  Drift between neighbours, the report
-    bundle and one scan-history row per version are written below ``out_dir``.
+    The report bundle (with the drift between neighbours) and one scan-history row per version are written below ``out_dir``.
     """
     vs = VersionSet(lines_df, scope)
-    skipped = L.unreadable_csv_files(lines_df, vs.rec)
-    if scope == "plain":
-        skipped = skipped.filter(F.col("archive").isNull())
-    elif scope == "archive":
-        skipped = skipped.filter(F.col("archive").isNotNull())
-    for r in skipped.collect():
-        log.info("skipping %s%s: %s", f"{r['archive']}/" if r["archive"] else "", r["path"], r["reason"])
-    errors: list[tuple[str, str]] = []
-    try:
-        scores = vs.scores().cache()
-        scores.count()
-    except Exception as exc:  # isolate the failing versions
-        log.warning("batch scan failed (%s); scanning versions one by one", exc)
-        parts = []
-        for (v,) in vs.manifest.select("version").collect():
-            try:
-                one = C.version_scores(vs.tcells.filter(F.col("version") == v), vs.columns.filter(F.col("version") == v),
-                                       vs.versions().filter(F.col("version") == v)).cache()
-                one.count()
-                parts.append(one)
-            except Exception as e:
-                errors.append((v, str(e)))
-        scores = parts[0] if parts else spark.createDataFrame([], C.version_scores(vs.tcells, vs.columns, vs.versions()).schema)
-        for p in parts[1:]:
-            scores = scores.unionByName(p)
-    if errors:
-        sinks.write_parquet(spark.createDataFrame(errors, "version string, error string"), out_dir, "errors")
+    log_skipped(vs)
+    scores = scored_versions(vs, out_dir, roles)
     if export:
-        sinks.write_csv(scores.select(*SCAN_COLUMNS), out_dir, "quality_summary.csv")
-        sinks.write_csv(scores.select("version", F.col("data_health_score").alias("health_score")), out_dir,
-                        "health_scores.csv")
-        miss = C.missing_by_column(vs.tcells, vs.columns, vs.versions())
-        sinks.write_csv(miss, out_dir, "missing", partition_by="version")
-        drift = drift_between_versions(vs)
-        sinks.write_json_lines(drift, out_dir, "schema_diffs.json")
+        write_version_bundle(vs, scores, out_dir, roles)
     hist = scores.join(vs.manifest.select("version", "source"), "version").select(
         "version", F.col("source").alias("file_source"), F.col("total_rows").alias("rows"),
         F.col("total_columns").alias("cols"), F.col("overall_missing_score").alias("missing_score"),
@@ -371,6 +373,116 @@ def scan_versions(spark: SparkSession, lines_df: DataFrame, scope: str, out_dir:
     return scores.select(*SCAN_COLUMNS)
 
 
+def version_reports(vs: VersionSet, roles: rules.Roles = rules.GUESSED) -> dict[str, DataFrame]:
+    """The reports of all versions by name; counts by column are computed once."""
+    stats = C.column_stats(vs.tcells, vs.columns, roles=roles).join(vs.versions().select("version", "rows"), "version")
+    stats = written(stats, "uploads")
+    pairs = C.duplicate_column_values(vs.tcells, vs.columns, vs.versions())
+    return {
+        "missing": C.missing_report(stats), "consistency": C.consistency_report(stats), "validity": C.validity_report(stats),
+        "uniqueness": C.uniqueness_report(stats), "numeric_profile": C.numeric_profile(vs.tcells, vs.columns),
+        "text_profile": C.text_profile(vs.tcells, stats), "duplicate_columns": pairs.withColumnRenamed("position_a", "position").drop("position_b"),
+    }
+
+
+def write_version_bundle(vs: VersionSet, scores: DataFrame, out_dir: str, roles: rules.Roles = rules.GUESSED) -> DataFrame:
+    """Write the reports and records of every version in ``scores``; return the manifest ``artifact, version, rows``.
+
+    All files by version go out in one job (see ``sinks.write_csv_files``), below ``versions``. A report without
+    rows for a version writes no file. Summaries, drift and the log of the scan lie beside them.
+    """
+    spark = vs.lines.sparkSession
+    named = vs.manifest.join(scores.select("version"), "version", "left_semi")
+    table = named.select("fk", F.concat("version", F.lit("_cleaned.csv")).alias("artifact"), "version", L.mangled_header(F.col("header")).alias("fields"), "rows")
+    body = vs.rec.filter("rec_no > 1").withColumnRenamed("fields", "found").join(table.select("fk", "artifact", F.size("fields").alias("cols")), "fk")
+    padded = F.transform(F.sequence(F.lit(0), F.col("cols") - 1), lambda i: F.get("found", i))
+    records = [body.select("artifact", F.floor((F.col("rec_no") - 2) / sinks.PART_RECORDS).alias("part"), F.col("rec_no").alias("place"), padded.alias("fields"))]
+    headers = [table.select("artifact", "version", "fields", "rows")]
+    for name, report in version_reports(vs, roles).items():
+        columns = [c for c in report.columns if c not in ("version", "position")]
+        lines_of = report.join(named.select("version"), "version").select(
+            F.concat(F.lit(f"{name}_"), "version", F.lit(".csv")).alias("artifact"), "version", F.lit(0).alias("part"), F.col("position").alias("place"),
+            F.array(*[F.col(c).cast("string") for c in columns]).alias("fields"))
+        lines_of = written(lines_of, "uploads")
+        records.append(lines_of.drop("version"))
+        headers.append(lines_of.groupBy("artifact", "version").agg(F.array(*map(F.lit, columns)).alias("fields"), F.count(F.lit(1)).alias("rows")))
+    listed = written(functools.reduce(DataFrame.unionByName, headers), "uploads")
+    sinks.write_csv_files(listed.withColumnRenamed("rows", "records"), functools.reduce(DataFrame.unionByName, records), f"{out_dir}/versions")
+    _, total = sinks.write_csv(scores.select(*SCAN_COLUMNS), out_dir, "quality_summary.csv")
+    sinks.write_csv(scores.select("version", F.col("data_health_score").alias("health_score")), out_dir, "health_scores.csv")
+    whole = [("quality_summary.csv", total), ("health_scores.csv", total)]
+    if total > 1:
+        sinks.write_json_lines(drift_between_versions(vs), out_dir, "schema_diffs.json")
+        whole.append(("schema_diffs.json", None))
+    if total:
+        steps = named.select(F.col("seq").alias("step_no"), F.lit("scan").alias("action"), "version", "source", "rows", F.current_timestamp().alias("logged_at"))
+        sinks.write_csv(steps, out_dir, "transformation_log.csv")
+        whole.append(("transformation_log.csv", None))
+    whole = spark.createDataFrame(whole, "artifact string, rows long").select("artifact", F.lit(None).cast("string").alias("version"), "rows")
+    return listed.select("artifact", "version", F.col("rows").cast("long").alias("rows")).unionByName(whole)
+
+
+def report_bundle_per_upload_version(spark, tables_dir, out_dir: str | None = None):
+    """Write the full report bundle for every readable uploaded version, archive members included, and list its files."""
+    out_dir, vs = out_dir or run_dir(spark, "report_bundle_per_upload_version"), VersionSet(lines(spark, tables_dir))
+    log_skipped(vs)
+    return write_version_bundle(vs, scored_versions(vs, out_dir), out_dir)
+
+
+#: Roles of the columns in uploaded files, for headers whose names mislead: "Order Date" is no id, "SKU" is one.
+UPLOAD_ROLES = rules.Roles(
+    email=("Customer Email", "Customer E-mail", "customer_email", "Email", "Email Address"), phone=("Phone", "phone", "Phone #", "Mobile"),
+    id=("CustomerID", "CustomerIdentifier", "Customer ID", "Response ID", "SKU"))
+
+
+def scan_with_column_roles(spark, tables_dir, roles: rules.Roles = UPLOAD_ROLES, out_dir: str | None = None):
+    """Score every readable version, archive members included, with stated column roles."""
+    return scan_versions(spark, lines(spark, tables_dir), "all", out_dir or run_dir(spark, "scan_with_column_roles"), export=False, roles=roles)
+
+
+# Cleaning -----------------------------------------------------------------------------------------
+
+def kept_records(vs: VersionSet, ignore: tuple[str, ...]) -> DataFrame:
+    """``version, record_no`` of the first of each group of records that are equal in all columns but ``ignore``.
+
+    Values are compared as their column's type, and missing ones are equal. In a version without other columns every record stays.
+    """
+    value = F.when((F.col("type") == "double") & (F.col("text") == "nan"), None).otherwise(F.col("text"))
+    compared = vs.tcells.filter(~F.col("column").isin(list(ignore)))
+    keyed = compared.groupBy("version", "record_no").agg(F.array_sort(F.collect_list(F.struct("position", value.alias("value")))).alias("key"))
+    first = keyed.groupBy("version", "key").agg(F.min("record_no").alias("record_no")).select("version", "record_no")
+    alone = vs.tcells.join(compared.select("version").distinct(), "version", "left_anti").select("version", "record_no").distinct()
+    return first.unionByName(alone)
+
+
+def clean_uploaded_files(spark, tables_dir, out_dir: str | None = None, ignore: tuple[str, ...] = ("CustomerID", "CustomerIdentifier"),
+                         drop: tuple[str, ...] = ("CustomerIdentifier",)):
+    """Every readable file of table ``upload_files`` without repeated records and the columns in ``drop``.
+
+    Returns ``archive, path, record_no, fields``. Each file is also written as headed CSV below ``out_dir``, with
+    a report of the records removed from each.
+    """
+    out_dir = out_dir or run_dir(spark, "clean_uploaded_files")
+    vs = VersionSet(write_lines(read_table(spark, tables_dir, "upload_files"), out_dir))
+    log_skipped(vs)
+    names = L.mangled_header(F.col("header"))
+    stay = F.filter(F.sequence(F.lit(0), F.size("header") - 1), lambda i: ~F.get(names, i).isin(list(drop)))
+    files = written(vs.manifest.select("fk", "version", "archive", "path", "rows", names.alias("names"), stay.alias("stay")), "clean-uploads")
+    cell = lambda i: F.when(~F.get("found", i).isin(list(rules.CSV_NULL_TOKENS)), F.get("found", i))
+    body = vs.rec.select("fk", (F.col("rec_no") - 1).alias("record_no"), F.col("fields").alias("found")).join(files.drop("names"), "fk")
+    cleaned = body.join(kept_records(vs, ignore), ["version", "record_no"]).select(
+        "version", "archive", "path", "record_no", F.transform("stay", cell).alias("fields"))
+    cleaned = written(cleaned, "clean-uploads")
+    artifact, kept = F.concat("version", F.lit("_cleaned.csv")).alias("artifact"), cleaned.groupBy("version").agg(F.count(F.lit(1)).alias("records"))
+    counted = written(files.join(kept, "version", "left").fillna(0, ["records"]), "clean-uploads")
+    sinks.write_csv_files(counted.select(artifact, F.transform("stay", lambda i: F.get("names", i)).alias("fields"), "records"), cleaned.select(
+        artifact, F.floor((F.col("record_no") - 1) / sinks.PART_RECORDS).alias("part"), F.col("record_no").alias("place"), "fields"), f"{out_dir}/cleaned")
+    removed = F.col("rows") - F.col("records")
+    percent = F.when(F.col("rows") > 0, round_half_up(removed / F.col("rows") * 100.0)).otherwise(0.0)
+    sinks.write_parquet(counted.select("archive", "path", removed.alias("removed_rows_count"), percent.alias("removed_rows_percent")), out_dir, "removed_records")
+    return cleaned.drop("version")
+
+
 def folder_full_scan(spark, tables_dir, out_dir: str | None = None):
     return scan_versions(spark, lines(spark, tables_dir), "plain", out_dir or run_dir(spark, "folder_full_scan"))
 

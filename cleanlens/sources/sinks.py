@@ -13,7 +13,7 @@ import json
 import os
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 HISTORY_SCHEMA = ("run_id string, version string, file_source string, rows bigint, cols int, missing_score double, "
@@ -44,6 +44,32 @@ def write_csv(df: DataFrame, base: str, name: str, partition_by: str | None = No
     return path, int(obs.get["rows"])
 
 
+#: Records in one part of a file written by ``write_csv_files``.
+PART_RECORDS = 1_000_000
+
+
+def csv_line(fields: Column) -> Column:
+    """An array of texts as one CSV record: null as nothing, other fields quoted where a reader needs it."""
+    quoted = lambda x: F.concat(F.lit('"'), F.replace(x, F.lit('"'), F.lit('""')), F.lit('"'))
+    field = lambda x: F.when(x.isNull(), "").when((x == "") | x.rlike('[",\r\n]'), quoted(x)).otherwise(x)
+    line = F.array_join(F.transform(fields, field), ",")
+    return F.when(line == "", F.lit('""')).otherwise(line)
+
+
+def write_csv_files(headers: DataFrame, records: DataFrame, base: str) -> None:
+    """Write many CSV files with headers of their own in one job.
+
+    ``headers`` has ``artifact`` (the file's name), ``fields`` and ``records``, their number; ``records`` has
+    ``artifact, part, place, fields``. A file is a folder ``artifact=<name>`` below ``base``, with its records in
+    order of ``place``. ``part`` is 0, or ``place`` over ``PART_RECORDS`` for files of any size; each part has the header.
+    """
+    last = F.greatest(F.lit(0), F.ceil(F.col("records") / PART_RECORDS) - 1)
+    heads = headers.select("artifact", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("part"), F.lit(-1).cast("long").alias("place"), "fields")
+    lines = heads.unionByName(records.select("artifact", F.col("part").cast("long"), F.col("place").cast("long"), "fields"))
+    placed = lines.select("artifact", "part", "place", csv_line(F.col("fields")).alias("line")).repartition("artifact", "part")
+    placed.sortWithinPartitions("artifact", "part", "place").drop("place").write.partitionBy("artifact", "part").mode("append").text(base)
+
+
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     # A null value that no file holds: only a field without quotes is then null, and "" is an empty text.
     r = spark.read.option("header", True).option("escape", '"').option("multiLine", True).option("nullValue", "\u0000")
