@@ -27,15 +27,15 @@ def _dedupe(df: DataFrame, order_col: str, keys: Sequence[Column], key_names: Se
     carried = [f.name for f in fields if f.name not in key_names or is_float(f.dataType)]
     if order_col not in carried:
         carried.insert(0, order_col)
-    rec = F.struct(*[col(c).alias(c) for c in carried])
-    pick = F.max_by(rec, col(order_col)) if keep == "last" else F.min_by(rec, col(order_col))
-    g = df.groupBy(*keys).agg(pick.alias("_keep"), F.count(F.lit(1)).alias("_n"))
+    # One aggregate a column: with numbers and times alone, Spark groups by hashing instead of sorting all keys.
+    pick = F.max_by if keep == "last" else F.min_by
+    g = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), *[pick(col(c), col(order_col)).alias(f"_keep_{i}") for i, c in enumerate(carried)])
     if keep is False:
         g = g.filter(F.col("_n") == 1)
     out = []
     for f in fields:
         if f.name in carried:
-            out.append(F.col("_keep")[f.name].alias(f.name))
+            out.append(F.col(f"_keep_{carried.index(f.name)}").alias(f.name))
         else:
             out.append(F.col(f"_key_{key_names.index(f.name)}").alias(f.name))
     return g.select(*out)

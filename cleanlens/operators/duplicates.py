@@ -190,23 +190,24 @@ def fuzzy_pairs(sigs: DataFrame, threshold: float = 0.85) -> DataFrame:
     ratio itself is a vectorised UDF behind two cheaper upper bounds.
     """
     rows = sigs.filter((F.col("signature") != "") & F.col("block").isNotNull())
-    # Distinct signatures, each with its earliest row: the ratio depends on
+    # Distinct signatures, each with its earliest and latest row: the ratio depends on
     # which row comes first, so a signature pair is scored in both directions
-    # when its rows interleave.
-    dsig = rows.groupBy("block", "signature").agg(F.min("row_id").alias("first_id"))
+    # only when its rows interleave.
+    dsig = rows.groupBy("block", "signature").agg(F.min("row_id").alias("first_id"), F.max("row_id").alias("last_id"))
     sig = F.col("signature")
     dsig = dsig.withColumn("len", F.length(sig)).withColumn(
         "cnt", F.array(*[F.length(sig) - F.length(F.replace(sig, F.lit(ch), F.lit(""))) for ch in SIGNATURE_ALPHABET]))
-    a = dsig.select(F.col("block"), F.col("signature").alias("sa"), F.col("len").alias("la"), F.col("cnt").alias("ca"))
+    a = dsig.select(F.col("block"), F.col("signature").alias("sa"), F.col("len").alias("la"), F.col("cnt").alias("ca"),
+                    "first_id")
     b = dsig.select(F.col("block").alias("block_b"), F.col("signature").alias("sb"), F.col("len").alias("lb"),
-                    F.col("cnt").alias("cb"))
+                    F.col("cnt").alias("cb"), "last_id")
     t = float(threshold)
     # Characters both signatures hold (multiset intersection) bound the
     # matched characters from above, so this filter loses no pair.
     common = F.aggregate(F.zip_with("ca", "cb", lambda x, y: F.least(x, y)), F.lit(0), lambda acc, x: acc + x)
     cand = a.join(
         b,
-        (a["block"] == b["block_b"]) & (a["sa"] != b["sb"])
+        (a["block"] == b["block_b"]) & (a["sa"] != b["sb"]) & (a["first_id"] < b["last_id"])
         & (F.least("la", "lb") * F.lit(2.0) >= F.lit(t) * (F.col("la") + F.col("lb")))
         & (common * F.lit(2.0) >= F.lit(t) * (F.col("la") + F.col("lb"))),
         "inner",

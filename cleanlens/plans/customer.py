@@ -10,6 +10,9 @@ folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -386,19 +389,28 @@ def _metrics(df: DataFrame, version: str, section: str, column_col: str | None,
                      F.inline(F.array(*structs)))
 
 
-def version_reports(df: DataFrame) -> dict[str, DataFrame]:
-    """Every per-version report of the full scan, by artifact stem."""
-    u = checks.uniqueness_by_column(df, EXCLUDE)
-    return {
-        "missing": checks.missing_by_column(df, EXCLUDE),
-        "uniqueness": u,
-        "validity": checks.validity_by_column(df, EXCLUDE),
-        "consistency": checks.format_issues(df, EXCLUDE),
-        "duplicates": duplicates.duplicates_exact(df, EXCLUDE),
-        "numeric_profile": profile.profile_numeric(df, EXCLUDE),
-        "text_profile": profile.profile_text(df, EXCLUDE),
-        "scores": score.quality_dimensions(df, EXCLUDE),
+#: Sections of the full scan that performance mode leaves out, besides fuzzy matching.
+PROFILES = ("numeric_profile", "text_profile")
+FUZZY = "duplicates_fuzzy"
+
+
+def version_reports(df: DataFrame, sections: Collection[str] | None = None, threshold: float = 0.85) -> dict[str, DataFrame]:
+    """The per-version reports of the full scan by name: those in ``sections``, or all but fuzzy matching.
+
+    What is left out is not computed, not even in part.
+    """
+    reports = {
+        "missing": lambda: checks.missing_by_column(df, EXCLUDE),
+        "uniqueness": lambda: checks.uniqueness_by_column(df, EXCLUDE),
+        "validity": lambda: checks.validity_by_column(df, EXCLUDE),
+        "consistency": lambda: checks.format_issues(df, EXCLUDE),
+        "duplicates": lambda: duplicates.duplicates_exact(df, EXCLUDE),
+        "numeric_profile": lambda: profile.profile_numeric(df, EXCLUDE),
+        "text_profile": lambda: profile.profile_text(df, EXCLUDE),
+        "scores": lambda: score.quality_dimensions(df, EXCLUDE),
+        FUZZY: lambda: duplicates.fuzzy_pairs(duplicates.row_signature(df, ORDER, None), threshold).agg(F.count(F.lit(1)).alias("count")),
     }
+    return {name: build() for name, build in reports.items() if (name != FUZZY if sections is None else name in sections)}
 
 
 def _scan_metrics(name: str, rep: dict[str, DataFrame]) -> list[DataFrame]:
@@ -406,55 +418,56 @@ def _scan_metrics(name: str, rep: dict[str, DataFrame]) -> list[DataFrame]:
                 "zero_percent", "null_percent"]
     txt_cols = ["avg_length", "min_length", "max_length", "null_count", "blank_count", "blank_percent", "null_percent",
                 "distinct_count"]
-    out = [
-        _metrics(rep["missing"], name, "missing", "column", {"missing_count": "missing_count",
-                                                             "missing_percent": "missing_percent"}),
-        _metrics(rep["uniqueness"], name, "uniqueness", "column", {
-            "non_null_count": "non_null_count", "distinct_count": "distinct_count",
-            "uniqueness_percent": "uniqueness_percent",
-            "is_candidate_key": F.col("is_candidate_key").cast("int")}),
-        _metrics(rep["validity"], name, "validity", "column", {"invalid_count": "invalid_count",
-                                                               "valid_count": "valid_count",
-                                                               "validity_percent": "validity_percent"}),
-        rep["consistency"].select(F.lit(name).alias("version"), F.lit("consistency").alias("section"), "column",
-                                  F.col("check").alias("metric"), F.col("invalid_count").cast("double").alias("value")),
-        _metrics(rep["duplicates"], name, "duplicates", None, {"duplicate_rows_count": "duplicate_rows_count",
-                                                               "duplicate_rows_percent": "duplicate_rows_percent"}),
-        _metrics(rep["numeric_profile"], name, "numeric_profile", "column", {c: c for c in num_cols}),
-        _metrics(rep["text_profile"], name, "text_profile", "column", {c: c for c in txt_cols}),
-        _metrics(rep["scores"], name, "scores", None, {c: c for c in score.DIMENSIONS}),
-    ]
+    named = {
+        "missing": ("column", ["missing_count", "missing_percent"]),
+        "uniqueness": ("column", ["non_null_count", "distinct_count", "uniqueness_percent", "is_candidate_key"]),
+        "validity": ("column", ["invalid_count", "valid_count", "validity_percent"]),
+        "duplicates": (None, ["duplicate_rows_count", "duplicate_rows_percent"]),
+        "numeric_profile": ("column", num_cols), "text_profile": ("column", txt_cols), "scores": (None, list(score.DIMENSIONS)), FUZZY: (None, ["count"]),
+    }
+    out = [_metrics(rep[section], name, section, column, {m: F.col(m).cast("double") for m in metrics})
+           for section, (column, metrics) in named.items() if section in rep]
+    if "consistency" in rep:
+        out.append(rep["consistency"].select(F.lit(name).alias("version"), F.lit("consistency").alias("section"), "column",
+                                             F.col("check").alias("metric"), F.col("invalid_count").cast("double").alias("value")))
     return out
 
 
-def full_scan(spark, tables_dir, history_path: str | None = None, export_dir: str | None = None):
+def scan_sections(spark: SparkSession, versions: dict[str, DataFrame], sections: Collection[str] | None = None,
+                  threshold: float = 0.85) -> DataFrame:
+    """Reports of every version as rows ``version, section, column, metric, value``; a version whose scan fails gets an ``error`` row."""
+    parts = []
+    for name, df in versions.items():
+        try:
+            found = functools.reduce(DataFrame.unionByName, _scan_metrics(name, version_reports(df, sections, threshold)))
+            parts.append(sinks.write_then_read(found, run_dir(spark, "full_scan"), f"metrics_{name}"))
+        except Exception as exc:  # one failing version must not stop the other
+            parts.append(spark.createDataFrame([(name, "error", None, str(exc), None)],
+                                               "version string, section string, column string, metric string, value double"))
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+def full_scan(spark, tables_dir, history_path: str | None = None, export_dir: str | None = None, performance: bool = False,
+              fuzzy_threshold: float | None = None):
     """Every check on both customer versions plus their drift, as one long
     table ``(version, section, column, metric, value)``.
 
+    ``fuzzy_threshold`` adds the number of row pairs at least so similar.
+    ``performance`` leaves out fuzzy matching and the profiles, whatever the size of the tables.
     A version whose scan fails gets an ``error`` row and the other continues;
     one scan-history row per version is appended; ``export_dir`` also writes
     the report bundle.
     """
     versions = {RECORDS: records(spark, tables_dir), SNAPSHOT: snapshot(spark, tables_dir)}
     base = run_dir(spark, "full_scan")
-    parts: list[DataFrame] = []
-    for name, df in versions.items():
-        try:
-            rep = version_reports(df)
-            part = None
-            for p in _scan_metrics(name, rep):
-                part = p if part is None else part.unionByName(p)
-            parts.append(sinks.write_then_read(part, base, f"metrics_{name}"))
-        except Exception as exc:  # one failing version must not stop the other
-            parts.append(spark.createDataFrame([(name, "error", None, str(exc), None)],
-                                               "version string, section string, column string, metric string, value double"))
+    sections = {"missing", "uniqueness", "validity", "consistency", "duplicates", "scores"}
+    if not performance:
+        sections |= {*PROFILES, *([FUZZY] if fuzzy_threshold is not None else [])}
+    found = scan_sections(spark, versions, sections, fuzzy_threshold or 0.85)
     d = drift.version_drift(versions[RECORDS], versions[SNAPSHOT], RECORDS, SNAPSHOT, ORDER)
-    parts.append(_metrics(d, f"{RECORDS}_to_{SNAPSHOT}", "drift", None,
-                          {"row_change": "row_change", "row_change_percent": "row_change_percent",
-                           "total_changes": "total_changes"}))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = found.unionByName(_metrics(d, f"{RECORDS}_to_{SNAPSHOT}", "drift", None,
+                                     {"row_change": "row_change", "row_change_percent": "row_change_percent",
+                                      "total_changes": "total_changes"}))
     summary = score.quality_summary(versions, EXCLUDE)
     hist = summary.select("version", F.col("version").alias("file_source"), F.col("total_rows").alias("rows"),
                           F.col("total_columns").alias("cols"), F.col("overall_missing_score").alias("missing_score"),
@@ -466,6 +479,15 @@ def full_scan(spark, tables_dir, history_path: str | None = None, export_dir: st
     return out
 
 
+def full_scan_modes(spark, tables_dir, fuzzy_threshold: float = 0.85):
+    """The full scan in performance mode, and complete with fuzzy matching; what both share is computed once."""
+    fast = written(full_scan(spark, tables_dir, performance=True), "full_scan")
+    versions = {RECORDS: records(spark, tables_dir), SNAPSHOT: snapshot(spark, tables_dir)}
+    slow = scan_sections(spark, versions, {*PROFILES, FUZZY}, fuzzy_threshold)
+    mode = lambda df, name: df.select(F.lit(name).alias("mode"), "*")
+    return mode(fast, "performance").unionByName(mode(fast, "complete")).unionByName(mode(slow, "complete"))
+
+
 def export_bundle(spark: SparkSession, versions: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write the report bundle and return its manifest ``(artifact, version, rows)``.
 
