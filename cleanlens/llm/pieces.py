@@ -25,7 +25,9 @@ MARKER = "▁"
 #: Bytes of text whose words are looked up together; a longer text is taken alone.
 BLOCK_BYTES = 1 << 21
 #: Words, or ids to decode, that are Python objects at a time.
-SLICE = 1 << 16
+SLICE = 1 << 14
+#: Marked words that each worker keeps.
+MOST_KNOWN = 150_000
 #: Characters that common normalisation rules would change, and runs of spaces.
 PROBE = "  ﬁ ½ Å\tＡ  x "
 
@@ -43,7 +45,7 @@ class PieceEncoder:
         #: False for models whose pieces cross markers or that rewrite texts: they get whole texts.
         self.by_word = plain and not any(map(inside.search, pieces))
         self.only_marker = self.model.encode("x ")[len(self.model.encode("x")):]
-        self.known = words.WordTokens(self.segmented)
+        self.known = words.WordTokens(self.segmented, MOST_KNOWN)
 
     def segmented(self, marked: pa.Array) -> pa.Array:
         """Ids of each marked word."""
@@ -64,6 +66,7 @@ class PieceEncoder:
             block = pc.fill_null(texts.slice(i, j - i).cast(pa.large_string()), "")
             found = self._by_word(block) if self.by_word else pa.array(self.model.encode(block.to_pylist(), num_threads=1), parts[0].type)
             parts.append(found.cast(parts[0].type))
+            pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts)
 
     def _by_word(self, texts: pa.Array) -> pa.Array:

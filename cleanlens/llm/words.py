@@ -106,11 +106,9 @@ def gram_hashes(words: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray
 class WordTokens:
     """Token ids of the distinct words met so far; ``segment`` gets new words (binary) and returns a large list of ids for each."""
 
-    #: Once this many words are known, the table starts anew.
-    MOST = 1_000_000
-
-    def __init__(self, segment: Callable[[pa.Array], pa.Array]):
-        self.segment = segment
+    def __init__(self, segment: Callable[[pa.Array], pa.Array], most: int = 1_000_000):
+        """Once ``most`` words are known, the table starts anew."""
+        self.segment, self.most = segment, most
         self.words, self.ids = pa.array([], pa.large_binary()), segment(pa.array([], pa.large_binary()))
 
     def rows(self, data: np.ndarray, starts: np.ndarray, first: np.ndarray) -> pa.Array:
@@ -120,7 +118,7 @@ class WordTokens:
         """
         ends = np.append(starts, len(data)).astype(np.int64)
         met = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data)]).dictionary_encode()
-        if len(self.words) > self.MOST:
+        if len(self.words) > self.most:
             self.words, self.ids = self.words[:0], self.ids[:0]
         new = met.dictionary.filter(pc.invert(pc.is_in(met.dictionary, self.words)))
         self.words, self.ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.ids, self.segment(new)])
