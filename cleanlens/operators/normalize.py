@@ -9,10 +9,12 @@ partition are shuffled.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cleanlens.functions import rules
 from cleanlens.functions.exprs import col, is_string, strip_ws
@@ -34,19 +36,38 @@ def snake_case_col(c: Column) -> Column:
     return F.lower(F.regexp_replace(kept, r"[ \-]+", "_"))
 
 
-def unique_names(names: Sequence[str]) -> list[str]:
-    """Suffix a name equal to an earlier one with the first free ``_1``, ``_2``, ..."""
-    taken: set[str] = set()
-    out = []
-    for n in names:
-        cand = n
-        k = 1
-        while cand in taken:
-            cand = f"{n}_{k}"
-            k += 1
-        taken.add(cand)
-        out.append(cand)
-    return out
+def _naming() -> Callable[[Iterable[str]], list[str]]:
+    """``unique_names``, made inside a function so that Spark ships it whole to workers without this package."""
+    def unique_names(names: Iterable[str]) -> list[str]:
+        """Suffix a name equal to an earlier one with the first free ``_1``, ``_2``, ..."""
+        taken, following, out = set(), {}, []
+        for n in names:
+            cand, k = n, following.get(n, 1)
+            while cand in taken:
+                cand, k = f"{n}_{k}", k + 1
+            taken.add(cand)
+            following[n] = k
+            out.append(cand)
+        return out
+
+    return unique_names
+
+
+unique_names = _naming()
+
+
+def unique_names_within(df: DataFrame, group: str, order: str, name: str, out: str) -> DataFrame:
+    """``df`` with column ``out``: ``name`` made unique among the rows of its ``group``, in order of ``order``.
+
+    Each group is named by one task, in linear time.
+    """
+    def named(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(order)
+        return pdf.assign(**{out: suffixed(pdf[name])})
+
+    suffixed = unique_names
+    schema = T.StructType([*df.schema.fields, T.StructField(out, T.StringType())])
+    return df.groupBy(group).applyInPandas(named, schema)
 
 
 def standardize_columns(df: DataFrame) -> DataFrame:

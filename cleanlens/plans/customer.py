@@ -15,10 +15,11 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cleanlens.functions import rules
 from cleanlens.functions.exprs import col, present, text_form
-from cleanlens.operators import checks, clean, drift, duplicates, normalize, profile, score
+from cleanlens.operators import checks, clean, drift, duplicates, normalize, profile, running, score
 from cleanlens.session import run_dir, written
 from cleanlens.sources import sinks
 from cleanlens.sources.tables import read_table
@@ -177,6 +178,14 @@ def add_computed_column(spark, tables_dir):
     return out.select(ORDER, "balance", "balance_vs_mean")
 
 
+def add_running_columns(spark, tables_dir):
+    """Orders so far and the change since the last known balance, over all rows in order of their last change."""
+    recs = records(spark, tables_dir).select(ORDER, "last_modified", "balance", "orders_count")
+    balance = present(col("balance"), T.DoubleType())
+    out = running.running_columns(recs, ("last_modified", ORDER), {"orders_so_far": col("orders_count").cast("decimal(38,0)")}, {"previous_balance": balance})
+    return out.select(ORDER, "orders_so_far", "previous_balance", (balance - F.col("previous_balance")).alias("balance_change"))
+
+
 def invalid_contact_rows(spark, tables_dir, out_dir: str | None = None):
     """Split rows into a clean table and a quarantine of malformed contacts.
 

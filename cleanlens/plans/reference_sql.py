@@ -29,6 +29,9 @@ BY_JOB = {
     "drop_duplicates_by_email_keep_last": "last_row_per_email",
     "drop_duplicates_keep_none": "rows_without_repeat",
     "add_computed_column": "balance_minus_mean",
+    "add_running_columns": "running_orders_and_balances",
+    "customer_changes": "customers_changed_between_exports",
+    "merge_customer_exports": "latest_known_customer_values",
 }
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cleanlens.functions.exprs import round_half_up
 from cleanlens.session import run_dir, written
+from cleanlens.sources.csv_lines import dataset_name
 from cleanlens.sources.tables import read_table
 from cleanlens.streaming import records as R
 from cleanlens.streaming import uploads as U
@@ -60,9 +61,7 @@ def dataset_health_trend(spark, tables_dir):
     extension. Uploads follow each other by the time they landed, not by their notices.
     """
     scans = written(incremental_upload_scan(spark, tables_dir).filter("status = 'scanned'"), "dataset-health-trend")
-    name = F.substring_index("path", "/", -1)
-    dataset = F.when(F.contains(name, F.lit("_")), F.substring_index(name, "_", 1)).otherwise(F.regexp_replace(name, r"\.[^.]*$", ""))
     before = Window.partitionBy("dataset").orderBy("uploaded_at", "upload_id")
-    scored = scans.select("upload_id", dataset.alias("dataset"), "uploaded_at", F.col("data_health_score").alias("health_score"))
+    scored = scans.select("upload_id", dataset_name(F.col("path")).alias("dataset"), "uploaded_at", F.col("data_health_score").alias("health_score"))
     scored = scored.withColumn("previous_health_score", F.lag("health_score").over(before))
     return scored.withColumn("health_change", round_half_up(F.col("health_score") - F.col("previous_health_score")))

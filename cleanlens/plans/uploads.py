@@ -12,7 +12,6 @@ from __future__ import annotations
 import functools
 import logging
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +25,8 @@ from cleanlens.operators.normalize import (
     missing_token_null,
     numeric_text,
     parse_date_text,
-    snake_case,
-    unique_names,
+    snake_case_col,
+    unique_names_within,
 )
 from cleanlens.session import run_dir, written
 from cleanlens.sources import csv_lines as L
@@ -112,29 +111,9 @@ def infer_csv_types(spark, tables_dir):
 
 
 def standardized_names(columns: DataFrame) -> DataFrame:
-    """``(version, position, original, standardized)``: snake-case names with
-    collisions suffixed.  Each version's header (its columns, a small group)
-    is named in one grouped Pandas call."""
-    def name_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        # Self-contained (shipped to workers by value): the snake-case rule
-        # and first-free suffixing of cleanlens.operators.normalize.
-        import re
-
-        pdf = pdf.sort_values("position")
-        taken, std = set(), []
-        for n in pdf["original"]:
-            base = re.sub(r"[\s\-]+", "_", re.sub(r"[^A-Za-z0-9_ \-]", "", n).strip()).lower()
-            cand, k = base, 1
-            while cand in taken:
-                cand, k = f"{base}_{k}", k + 1
-            taken.add(cand)
-            std.append(cand)
-        return pd.DataFrame({"version": pdf["version"].values, "position": pdf["position"].values,
-                             "original": pdf["original"].values, "standardized": std})
-
-    src = columns.select("version", "position", F.col("column").alias("original"))
-    return src.groupBy("version").applyInPandas(
-        name_group, "version string, position int, original string, standardized string")
+    """``(version, position, original, standardized)``: snake-case names with collisions suffixed."""
+    named = columns.select("version", "position", F.col("column").alias("original"), snake_case_col(F.col("column")).alias("name"))
+    return unique_names_within(named, "version", "position", "name", "standardized").drop("name")
 
 
 def standardize_columns(spark, tables_dir):

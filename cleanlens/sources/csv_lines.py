@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from cleanlens.functions.csv_text import line_states, quoted_fields
 from cleanlens.functions.rules import CSV_NULL_TOKENS
-from cleanlens.operators.normalize import snake_case, unique_names
+from cleanlens.operators.normalize import snake_case_col, unique_names_within
+from cleanlens.operators.running import running_columns
 
 CHUNK_LINES = 65536
 BOM = "﻿"
@@ -151,11 +152,15 @@ def readable_files(lines: DataFrame, rec: DataFrame | None = None) -> DataFrame:
                     F.size("header").cast("int").alias("cols"), "header")
 
 
-def version_stem(path: str) -> str:
+def version_stem(path: Column) -> Column:
     """File name without its last extension, in snake case."""
-    name = path.rsplit("/", 1)[-1]
-    stem = name.rsplit(".", 1)[0] if "." in name else name
-    return snake_case(stem)
+    return snake_case_col(F.regexp_replace(F.substring_index(path, "/", -1), r"\.[^.]*\z", ""))
+
+
+def dataset_name(path: Column) -> Column:
+    """What the uploads of one dataset share: the file name up to its first ``_``, or else without the extension."""
+    name = F.substring_index(path, "/", -1)
+    return F.when(F.contains(name, F.lit("_")), F.substring_index(name, "_", 1)).otherwise(F.regexp_replace(name, r"\.[^.]*\z", ""))
 
 
 SCOPES = ("all", "plain", "archive")
@@ -167,8 +172,8 @@ def manifest(lines: DataFrame, scope: str = "all", rec: DataFrame | None = None)
 
     Files are ordered by source in code-point order; a version is the file
     stem in snake case, with the first free ``_1``, ``_2`` ... when an
-    earlier file took it.  Naming needs that global order, so the file list -
-    one small row per file - is named on the driver and joined back.
+    earlier file took it.  Only names that are equal up to such suffixes can
+    meet, so each family of names is settled by a task of its own.
     """
     if scope not in SCOPES:
         raise ValueError(f"scope must be one of {SCOPES}")
@@ -177,14 +182,10 @@ def manifest(lines: DataFrame, scope: str = "all", rec: DataFrame | None = None)
         rf = rf.filter(F.col("archive").isNull())
     elif scope == "archive":
         rf = rf.filter(F.col("archive").isNotNull())
-    rf = rf.cache()
-    listing = sorted(((r["source"], r["fk"], r["path"]) for r in rf.select("source", "fk", "path").collect()),
-                     key=lambda t: t[0])
-    names = unique_names([version_stem(p) for _, _, p in listing])
-    spark = lines.sparkSession
-    named = spark.createDataFrame([(fk, v, k + 1) for k, ((_, fk, _), v) in enumerate(zip(listing, names))],
-                                  "fk string, version string, seq int")
-    return rf.join(named, "fk").select("version", "source", "seq", "rows", "cols", "fk", "archive", "path", "header")
+    rf = running_columns(rf, ("source", "fk"), {"seq": F.lit(1)}).withColumn("seq", F.col("seq").cast("int"))
+    stems = rf.select("fk", "seq", version_stem(F.col("path")).alias("stem"))
+    named = unique_names_within(stems.withColumn("family", F.regexp_replace("stem", r"(_[0-9]+)+\z", "")), "family", "seq", "stem", "version")
+    return rf.join(named.select("fk", "version"), "fk").select("version", "source", "seq", "rows", "cols", "fk", "archive", "path", "header")
 
 
 def mangled_header(header: Column) -> Column:
