@@ -86,9 +86,9 @@ def prepare_data(df: DataFrame, order_col: str = "row_id",
 
 
 def _dedupe_all(df: DataFrame, order_col: str, keys: Sequence[Column]) -> DataFrame:
-    rec = F.struct(*[col(c).alias(c) for c in df.columns])
-    g = df.groupBy(*keys).agg(F.min_by(rec, col(order_col)).alias("_keep"))
-    return g.select(*[F.col("_keep")[c].alias(c) for c in df.columns])
+    """The first row of each group; ``order_col`` tells all rows apart. Its least value is found by hashing the keys, not sorting them."""
+    first = df.groupBy(*keys).agg(F.min(col(order_col)).alias("_first")).select("_first")
+    return df.join(first, col(order_col) == F.col("_first"), "left_semi")
 
 
 def removal_report(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -334,13 +334,15 @@ def upload_scan_and_clean(spark, tables_dir, out_dir: str | None = None):
 
 def audit_log(spark, tables_dir, out_dir: str | None = None):
     """Clean, then fill cities by mode and balances by median, logging each
-    step's row and cell counts; the log is appended to an audit table."""
+    step's row and cell counts; the log is appended to an audit table.
+
+    Each step is written as a table, whose rows are counted from its files' footers alone."""
     recs = records(spark, tables_dir)
     log = sinks.AuditLog(spark, f"{out_dir or run_dir(spark, 'audit_log')}/audit")
-    step1 = clean.prepare_data(recs, ORDER, ID_COLUMNS, ("CustomerIdentifier",)).checkpoint()
+    step1 = written(clean.prepare_data(recs, ORDER, ID_COLUMNS, ("CustomerIdentifier",)), "audit_log")
     log.record_step("prepare_data", None, recs, step1, filled=None, details={"keep": "first"})
     fill_city = clean.impute_value(step1, "city", "mode")
-    step2 = clean.impute_missing(step1, "city", "mode").checkpoint()
+    step2 = written(clean.impute_missing(step1, "city", "mode"), "audit_log")
     filled2 = step1.agg(F.count_if(F.col("city").isNull())).collect()[0][0] if fill_city is not None else 0
     log.record_step("impute_missing", "city", step1, step2, filled=filled2,
                     details={"strategy": "mode", "value": fill_city})

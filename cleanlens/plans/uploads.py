@@ -81,12 +81,21 @@ def read_uploaded_files(spark, tables_dir, out_dir: str | None = None):
 def write_lines(files: DataFrame, out_dir: str) -> DataFrame:
     """Write table ``csv_lines`` and the list ``unreadable_files`` with reasons below ``out_dir``; return the lines.
 
-    ``files`` has ``file_id, path, content``, as ``uploaded_files.files_in_folder`` gives them for a real folder.
+    ``files`` has ``file_id, path, content``.
     """
-    found = written(uploaded_files.entries(files).withColumn("line_id", F.monotonically_increasing_id()), "uploaded-files")
+    return write_entries(uploaded_files.entries(files), out_dir)
+
+
+def write_folder_lines(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """``write_lines`` for the files of a real folder, which may be of any size."""
+    return write_entries(uploaded_files.folder_entries(spark, folder), out_dir)
+
+
+def write_entries(entries: DataFrame, out_dir: str) -> DataFrame:
+    found = written(entries.withColumn("line_id", F.monotonically_increasing_id()), "uploaded-files")
     sinks.write_parquet(found.filter("reason IS NOT NULL").select("archive", "path", "reason"), out_dir, "unreadable_files")
     text = found.filter("reason IS NULL").select("line_id", "archive", "path", "line_no", "line")
-    return files.sparkSession.read.parquet(sinks.write_parquet(text, out_dir, f"{LINES}.parquet"))
+    return entries.sparkSession.read.parquet(sinks.write_parquet(text, out_dir, f"{LINES}.parquet"))
 
 
 def parse_csv_files(spark, tables_dir):

@@ -47,6 +47,27 @@ def test_folder_with_plain_files_and_archives(spark, tmp_path):
     assert {tuple(r) for r in bad} == {(None, "latin.csv", "not_utf8"), (None, "cut.zip", "unreadable_archive"), ("all.ZIP", "bad.csv", "damaged_member")}
 
 
+def test_large_files_are_read_in_splits(spark, tmp_path):
+    folder = tmp_path / "in box"
+    (folder / "a+b").mkdir(parents=True)
+    (folder / "a+b" / "100%.csv").write_text("".join(f"{i},é{'x' * (i % 50)}\r\n" for i in range(2000)) + "\n\nlast")
+    (folder / "bad.csv").write_bytes(b"fine\n" * 500 + b"\xff\n" + b"fine\n" * 500)
+    (folder / "empty.csv").write_bytes(b"")
+    (folder / "two.ZIP").write_bytes(archive([("m.csv", b"1\n2")]))
+    want = uploaded_files.entries(uploaded_files.files_in_folder(spark, str(folder)))
+    before = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+        spark.conf.set("spark.sql.files.openCostInBytes", "0")
+        assert spark.read.text(str(folder / "a+b")).rdd.getNumPartitions() > 10
+        got = uploads.write_entries(uploaded_files.folder_entries(spark, str(folder)), str(tmp_path / "out"))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert lines_of(got) == lines_of(want.filter("reason IS NULL")) and got.count() == 2005
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "out" / "unreadable_files")).collect()] == [(None, "bad.csv", "not_utf8")]
+
+
 def test_later_upload_replaces_a_file(spark):
     files = spark.createDataFrame([(1, "a.csv", b"x\n1\n"), (3, "a.csv", b"\xff"), (2, "b.csv", b"y\n")], "file_id long, path string, content binary")
     assert lines_of(uploaded_files.entries(files).filter("reason IS NULL")) == [(None, "b.csv", 1, "y")]
