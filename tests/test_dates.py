@@ -4,9 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+from cleanlens.operators import normalize
 from cleanlens.plans import customer
 
 
+def test_date_columns_are_text_columns_named_like_dates(spark):
+    df = spark.createDataFrame([], "row_id bigint, signup_DATE string, Timestamped string, city string, date_no int")
+    assert normalize.date_columns(df) == ["signup_DATE", "Timestamped"]
+
+
 def test_parse_dates_keeps_every_row_of_an_export(spark, tmp_path):
     texts = [" 2/29/2024 ", "2/30/2024", "31/12/2023", "2024-03-05 07:08:09", "1/2/2023 4:05", "n/a", None]
     spark.createDataFrame(list(enumerate(texts)), "row_id bigint, signup_date string").write.parquet(
