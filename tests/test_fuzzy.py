@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from difflib import SequenceMatcher
 
 from pyspark.sql import functions as F
@@ -44,3 +45,27 @@ def test_separator_only_signature_is_empty(spark):
     df = spark.createDataFrame([(1, None, "日本", None)], "row_id bigint, name string, email string, phone string")
     r = duplicates.row_signature(df).collect()[0]
     assert r["signature"] == "" and r["block"] is None
+
+
+def made_up_signatures(count):
+    """Random texts around a few stems, short and long, in one block and a small one; made up for the test."""
+    rng = random.Random(7)
+    stems = ["anndorle" + "".join(rng.choices("abcdefgh0123_", k=k)) for k in (12, 45, 90, 230)]
+    out = []
+    for i in range(count):
+        text = list(rng.choice(stems))
+        for _ in range(rng.randrange(1, len(text) // 6)):
+            text[rng.randrange(8, len(text))] = rng.choice("abcdefgh0123_")
+        text = "".join(text) if i % 9 else "berta_" + "".join(rng.choices("xy", k=8))
+        out.append((i, text, text[:6]))
+    return out
+
+
+def test_large_blocks_are_compared_in_parts_without_losing_a_pair(spark, monkeypatch):
+    monkeypatch.setattr(duplicates, "PART_SIGNATURES", 60)
+    rows = made_up_signatures(400)
+    sigs = spark.createDataFrame(rows, "row_id bigint, signature string, block string")
+    got = {(r["left_row_id"], r["right_row_id"]): r["similarity"] for r in duplicates.fuzzy_pairs(sigs).collect()}
+    want = brute_force([r[:2] for r in rows])
+    assert len(want) > 500 and set(got) == set(want)
+    assert all(abs(got[k] - want[k]) < 1e-9 for k in got)
