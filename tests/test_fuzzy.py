@@ -69,3 +69,12 @@ def test_large_blocks_are_compared_in_parts_without_losing_a_pair(spark, monkeyp
     want = brute_force([r[:2] for r in rows])
     assert len(want) > 500 and set(got) == set(want)
     assert all(abs(got[k] - want[k]) < 1e-9 for k in got)
+
+
+def test_links_of_copies_grow_with_their_number(spark):
+    rows = [(i, "annaberg_1", "annabe") for i in range(500)] + [(500, "annaberg_2", "annabe"), (501, "annabe_zzzzzzzz", "annabe")]
+    sigs = spark.createDataFrame(rows, "row_id bigint, signature string, block string")
+    links = duplicates.fuzzy_links(sigs)
+    assert links.count() == 500
+    got = {(r["row_id"], r["cluster_id"], r["cluster_size"]) for r in duplicates.fuzzy_clusters(links).collect()}
+    assert got == {(i, 0, 501) for i in range(501)}
