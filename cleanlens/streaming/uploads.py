@@ -99,11 +99,12 @@ def incremental_scan(spark: SparkSession, uploads: DataFrame, lines: DataFrame,
                      max_notices: int | None = None, max_runs: int | None = None) -> DataFrame:
     """Process notices after the last committed point, in ``notified_at``
     order, ``max_notices`` per run; stop after ``max_runs`` runs (a stop can
-    happen anywhere: a run whose commit is missing is redone).  Returns the
-    scan table."""
+    happen anywhere: a run whose commit is missing is redone).  The files of
+    all these runs are scanned together first, so that the lines are read once
+    and not once a run.  Returns the scan table."""
     results = os.path.join(state_dir, "results")
     commits = os.path.join(state_dir, "commits")
-    runs = 0
+    runs, scans = 0, None
     while max_runs is None or runs < max_runs:
         last = read_if_present(spark, commits, COMMIT_SCHEMA).orderBy(F.col("run").desc()).limit(1).collect()
         run, point = (last[0]["run"] + 1, (last[0]["notified_at"], last[0]["upload_id"])) if last else (0, None)
@@ -112,6 +113,7 @@ def incremental_scan(spark: SparkSession, uploads: DataFrame, lines: DataFrame,
             pending = pending.filter((F.col("notified_at") > F.lit(point[0]))
                                      | ((F.col("notified_at") == F.lit(point[0])) & (F.col("upload_id") > F.lit(point[1]))))
         pending = pending.orderBy("notified_at", "upload_id")
+        waiting = pending
         if max_notices is not None:
             pending = pending.limit(max_notices)
         pending = pending.cache()
@@ -121,8 +123,11 @@ def incremental_scan(spark: SparkSession, uploads: DataFrame, lines: DataFrame,
             break
         # A run that stopped before its commit has left results; it writes all of them again.
         done = read_if_present(spark, results, f"{RESULT_SCHEMA}, batch_id int").filter(F.col("batch_id") < run).select("upload_id")
+        if scans is None:
+            ahead = waiting if max_notices is None or max_runs is None else waiting.limit(max_notices * max_runs)
+            scans = written(scan_notices(written(ahead.join(done, "upload_id", "left_anti"), "upload-scan"), lines), "upload-scan")
         new = pending.join(done, "upload_id", "left_anti")
-        _write_batch(scan_notices(new, lines), results, run)
+        _write_batch(scans.join(new.select("upload_id"), "upload_id", "left_semi").select(*scans.columns), results, run)
         spark.createDataFrame([(run, edge_row["notified_at"], edge_row["upload_id"])],
                               COMMIT_SCHEMA).write.mode("append").parquet(commits)
         pending.unpersist()

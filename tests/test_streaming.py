@@ -8,6 +8,7 @@ import tempfile
 
 from cleanlens.operators import clean
 from cleanlens.plans import streams
+from cleanlens.streaming import uploads
 
 
 def test_stream_dedup_equals_batch_and_resumes(spark, sf001):
@@ -59,3 +60,27 @@ def test_incremental_scan_survives_restarts(spark, sf001):
     assert a == b
     ids = [r[0] for r in a]
     assert len(ids) == len(set(ids)) == uploads.select("upload_id").distinct().count()
+
+
+def few_uploads(spark, folder):
+    """Three notices in a file each, and the lines of their files."""
+    t = dt.datetime(2024, 1, 1)
+    for k in range(3):
+        notice = [(k, None, f"a_{k}.csv", t, t + dt.timedelta(hours=k))]
+        spark.createDataFrame(notice, "upload_id long, archive string, path string, uploaded_at timestamp_ntz, notified_at timestamp_ntz").coalesce(1).write.mode("append").parquet(str(folder / "uploads.parquet"))
+    lines = [(2 * k + n, None, f"a_{k}.csv", n + 1, text) for k in range(3) for n, text in enumerate(("x", "1"))]
+    spark.createDataFrame(lines, "line_id long, archive string, path string, line_no long, line string").write.parquet(str(folder / "csv_lines.parquet"))
+
+
+def counted_scans(monkeypatch):
+    scan, calls = uploads.scan_notices, []
+    monkeypatch.setattr(uploads, "scan_notices", lambda *args: calls.append(1) or scan(*args))
+    return calls
+
+
+def test_lines_are_read_once_for_all_runs(spark, tmp_path, monkeypatch):
+    few_uploads(spark, tmp_path)
+    calls = counted_scans(monkeypatch)
+    got = streams.incremental_upload_scan(spark, str(tmp_path), str(tmp_path / "state"), max_notices=1).collect()
+    assert sorted((r["upload_id"], r["status"], r["total_rows"]) for r in got) == [(k, "scanned", 1) for k in range(3)]
+    assert spark.read.parquet(str(tmp_path / "state" / "commits")).count() == 3 and len(calls) == 1
