@@ -82,8 +82,9 @@ def stream_upload_scan(spark: SparkSession, tables_dir: str, table: str, lines:
                        checkpoint_dir: str, available_now: bool = True):
     """Read notices as a stream, drop repeated upload_ids (state kept in the
     checkpoint, no watermark so late notices always count) and upsert each
-    batch's scan results keyed by upload_id.  Returns the started query."""
-    fresh = stream_table(spark, tables_dir, table).dropDuplicates(["upload_id"])
+    batch's scan results keyed by upload_id.  A batch takes every notice that
+    waits, since each one reads the lines anew.  Returns the started query."""
+    fresh = stream_table(spark, tables_dir, table, files_at_once=None).dropDuplicates(["upload_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():

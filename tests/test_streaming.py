@@ -84,3 +84,11 @@ def test_lines_are_read_once_for_all_runs(spark, tmp_path, monkeypatch):
     got = streams.incremental_upload_scan(spark, str(tmp_path), str(tmp_path / "state"), max_notices=1).collect()
     assert sorted((r["upload_id"], r["status"], r["total_rows"]) for r in got) == [(k, "scanned", 1) for k in range(3)]
     assert spark.read.parquet(str(tmp_path / "state" / "commits")).count() == 3 and len(calls) == 1
+
+
+def test_waiting_notices_are_scanned_in_one_batch(spark, tmp_path, monkeypatch):
+    few_uploads(spark, tmp_path)
+    calls = counted_scans(monkeypatch)
+    got = streams.streaming_upload_scan(spark, str(tmp_path), str(tmp_path / "state")).collect()
+    assert sorted((r["upload_id"], r["status"], r["total_rows"]) for r in got) == [(k, "scanned", 1) for k in range(3)]
+    assert len(calls) == 1
