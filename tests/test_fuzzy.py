@@ -9,6 +9,7 @@ from difflib import SequenceMatcher
 from pyspark.sql import functions as F
 
 from cleanlens.operators import duplicates
+from cleanlens.plans import customer
 
 
 def brute_force(rows, threshold=0.85):
@@ -78,3 +79,16 @@ def test_links_of_copies_grow_with_their_number(spark):
     assert links.count() == 500
     got = {(r["row_id"], r["cluster_id"], r["cluster_size"]) for r in duplicates.fuzzy_clusters(links).collect()}
     assert got == {(i, 0, 501) for i in range(501)}
+
+
+def test_clusters_are_cleaned_without_pairing_all_copies(spark, tmp_path, monkeypatch):
+    # Made-up people: forty equal records, a near copy of them and a stranger.
+    people = [(i, "Anna Berg", "anna@example.com", "5550100001") for i in range(40)]
+    people += [(40, "Anna Bergh", "anna@example.com", "5550100001"), (41, "Omar Ali", "omar@example.com", None)]
+    spark.createDataFrame(people, "row_id bigint, name string, email string, phone string").write.parquet(
+        str(tmp_path / "customer_records.parquet"))
+    clusters, links = duplicates.fuzzy_clusters, []
+    monkeypatch.setattr(duplicates, "fuzzy_clusters", lambda pairs: links.append(pairs.count()) or clusters(pairs))
+    kept = customer.dedupe_by_fuzzy_clusters(spark, str(tmp_path)).collect()
+    assert sorted(r["row_id"] for r in kept) == [0, 41]
+    assert links == [40]
