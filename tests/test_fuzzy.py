@@ -6,8 +6,10 @@ import os
 import random
 from difflib import SequenceMatcher
 
+import pandas as pd
 from pyspark.sql import functions as F
 
+from cleanlens.functions.similarity import similar_texts
 from cleanlens.operators import duplicates
 from cleanlens.plans import customer
 
@@ -92,3 +94,13 @@ def test_clusters_are_cleaned_without_pairing_all_copies(spark, tmp_path, monkey
     kept = customer.dedupe_by_fuzzy_clusters(spark, str(tmp_path)).collect()
     assert sorted(r["row_id"] for r in kept) == [0, 41]
     assert links == [40]
+
+
+def test_short_texts_are_scored_without_a_matcher_for_each_pair(monkeypatch):
+    rows = [(r, s, b) for r, s, b in made_up_signatures(300) if len(s) < 200]
+    group = pd.DataFrame(rows, columns=["first_id", "signature", "block"]).drop_duplicates("signature").assign(part=0, low=0, high=0)
+    group["last_id"] = group["first_id"]
+    want = brute_force(list(zip(group["first_id"], group["signature"])))
+    monkeypatch.setattr(SequenceMatcher, "ratio", None)
+    got = similar_texts(0.85)(group)
+    assert {(a, b): round(r + 1e-12, 3) for a, b, r in zip(got["left_id"], got["right_id"], got["sim"])} == want and want
