@@ -14,17 +14,12 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from cleanlens.functions import rules
 from cleanlens.functions.exprs import col, missing, present, round_half_up
+from cleanlens.operators.clean import drop_duplicates
 from cleanlens.sources.tables import read_if_present, stream_table
 
 DAILY_SCHEMA = "day date, rows bigint, missing_cells bigint, completeness double, invalid_emails bigint, invalid_phones bigint"
 
 
-def lowest_of_each(rows: DataFrame, order_col: str) -> DataFrame:
-    """The row with the lowest ``order_col`` among rows equal in every other column (nulls and NaN equal)."""
-    lowest = rows.groupBy(*[col(c) for c in rows.columns if c != order_col]).agg(F.min(col(order_col)).alias("_lowest"))
-    return rows.join(lowest.select("_lowest"), col(order_col) == F.col("_lowest"), "left_semi")
-
-
 def dedup_stream(spark: SparkSession, folder: str, table: str, out_dir: str, checkpoint_dir: str,
                  order_col: str = "row_id"):
     """Drop repeated rows (equal in every column but ``order_col``; nulls and
@@ -32,7 +27,7 @@ def dedup_stream(spark: SparkSession, folder: str, table: str, out_dir: str, che
 
     Each micro-batch appends, in its own folder, the lowest row of every group
     unless an earlier batch wrote a lower one (null-safe anti-join on the sink,
-    which is the dedup state); ``read_dedup`` then takes the lowest of each
+    which is the dedup state; the first batch has none to read); ``read_dedup`` then takes the lowest of each
     group. A replayed batch overwrites its folder, so a restart neither repeats
     nor loses a row. ``order_col`` has no value twice.
     """
@@ -41,18 +36,22 @@ def dedup_stream(spark: SparkSession, folder: str, table: str, out_dir: str, che
     sink_schema = StructType([*stream.schema.fields, StructField("batch_id", LongType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        best = lowest_of_each(batch, order_col).alias("new")
+        fresh = drop_duplicates(batch, order_col)
+        if batch_id:
+            fresh = unseen(fresh.alias("new"), batch_id)
+        fresh.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
+
+    def unseen(best: DataFrame, batch_id: int) -> DataFrame:
         seen = read_if_present(spark, out_dir, sink_schema).filter(F.col("batch_id") < batch_id).alias("old")
         same = [F.col(f"new.`{c}`").eqNullSafe(F.col(f"old.`{c}`")) for c in names]
-        fresh = best.join(seen, [*same, F.col(f"old.`{order_col}`") <= F.col(f"new.`{order_col}`")], "left_anti")
-        fresh.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
+        return best.join(seen, [*same, F.col(f"old.`{order_col}`") <= F.col(f"new.`{order_col}`")], "left_anti")
 
     return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
             .trigger(availableNow=True).start())
 
 
 def read_dedup(spark: SparkSession, out_dir: str, order_col: str = "row_id") -> DataFrame:
-    return lowest_of_each(spark.read.parquet(out_dir).drop("batch_id"), order_col)
+    return drop_duplicates(spark.read.parquet(out_dir).drop("batch_id"), order_col)
 
 
 def daily_quality_stream(spark: SparkSession, folder: str, table: str, out_dir: str, checkpoint_dir: str,

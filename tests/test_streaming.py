@@ -28,6 +28,23 @@ def test_lowest_row_stays_when_it_arrives_last(spark, tmp_path):
     assert sorted((r["row_id"], r["name"]) for r in got) == [(1, "c"), (2, "a"), (6, "b")]
 
 
+def made_up_customers(spark, folder, parts):
+    """A file for each part, of made-up customers."""
+    for part in parts:
+        spark.createDataFrame(part, "row_id long, name string, x double, last_modified timestamp_ntz").coalesce(1).write.mode("append").parquet(str(folder / "customer_records.parquet"))
+
+
+def test_rows_of_later_runs_meet_those_of_earlier_ones(spark, tmp_path):
+    t = dt.datetime(2024, 1, 1)
+    made_up_customers(spark, tmp_path, [[(5, "a", -0.0, t), (6, "b", None, t)], [(7, "a", 0.0, t), (8, "c", float("nan"), t)]])
+    run = lambda: sorted(r["row_id"] for r in streams.streaming_record_dedup(spark, str(tmp_path), str(tmp_path / "state")).collect())
+    assert run() == [5, 6, 8]
+    made_up_customers(spark, tmp_path, [[(2, "a", 0.0, t), (9, "b", None, t)]])
+    assert run() == [2, 6, 8]
+    batches = [spark.read.parquet(str(tmp_path / "state" / "out" / f"batch_id={k}")).count() for k in range(2)]
+    assert batches == [3, 1]
+
+
 def test_health_trend_follows_the_time_of_upload(spark, tmp_path):
     t = lambda day: dt.datetime(2024, 1, day)
     notices = [(1, None, "shop_1.csv", t(3), t(4)), (2, None, "shop_2.csv", t(1), t(9)), (3, None, "gone_1.csv", t(2), t(2)), (4, None, "other.csv", t(1), t(1))]
