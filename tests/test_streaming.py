@@ -45,6 +45,14 @@ def test_rows_of_later_runs_meet_those_of_earlier_ones(spark, tmp_path):
     assert batches == [3, 1]
 
 
+def test_waiting_rows_are_counted_in_one_batch(spark, tmp_path):
+    t = dt.datetime(2024, 1, 1)
+    made_up_customers(spark, tmp_path, [[(k, "a", 1.0, t)] for k in range(4)])
+    got = streams.streaming_quality_windows(spark, str(tmp_path), str(tmp_path / "state")).collect()
+    assert [(r["day"], r["rows"], r["completeness"]) for r in got] == [(t.date(), 4, 100.0)]
+    assert [f for f in os.listdir(tmp_path / "state" / "checkpoint" / "commits") if f.isdigit()] == ["0"]
+
+
 def test_health_trend_follows_the_time_of_upload(spark, tmp_path):
     t = lambda day: dt.datetime(2024, 1, day)
     notices = [(1, None, "shop_1.csv", t(3), t(4)), (2, None, "shop_2.csv", t(1), t(9)), (3, None, "gone_1.csv", t(2), t(2)), (4, None, "other.csv", t(1), t(1))]
