@@ -136,3 +136,11 @@ def test_dedup_independent_of_partitioning(f1):
     a = sorted(r["row_id"] for r in clean.drop_duplicates(f1).collect())
     b = sorted(r["row_id"] for r in clean.drop_duplicates(f1.repartition(5, "name")).collect())
     assert a == b
+
+
+def test_distinct_values_are_counted_without_a_copy_of_each_row_per_column(spark, capsys):
+    df = spark.createDataFrame([(1, "a", 0.0, None), (2, "b", -0.0, None), (3, "a", float("nan"), None)], "row_id long, s string, x double, t timestamp")
+    counts = checks.distinct_counts(df)
+    counts.explain(True)
+    assert "Expand" not in capsys.readouterr().out
+    assert counts.collect()[0].asDict() == {"d1": 2, "d2": 1, "d3": 0}
