@@ -24,3 +24,11 @@ def test_performance_mode_computes_no_profiles_or_pairs(spark, sf001, monkeypatc
     assert {r[1] for r in by_mode["complete"] - fast} == {"numeric_profile", "text_profile", "duplicates_fuzzy"}
     counts = {r[0]: r[4] for r in by_mode["complete"] if r[1] == "duplicates_fuzzy"}
     assert set(counts) == {"customer_records", "customer_snapshot"} and counts["customer_records"] > 0
+
+
+def test_reports_of_a_version_share_their_aggregates(spark, sf001, monkeypatch):
+    calls = []
+    for module, name in ((customer.checks, "counters"), (customer.checks, "distinct_counts"), (customer.duplicates, "duplicates_exact")):
+        monkeypatch.setattr(module, name, lambda *args, name=name, build=getattr(module, name), **options: calls.append(name) or build(*args, **options))
+    customer.full_scan(spark, sf001)
+    assert sorted(calls) == sorted(2 * ["counters", "distinct_counts", "duplicates_exact"])
