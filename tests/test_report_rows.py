@@ -99,3 +99,18 @@ def test_history_grows_by_one_run(spark, uploaded, tmp_path):
     assert got == {("shop_1", "in/shop_1.csv", 3, 4, 91.67, 0.0), ("shop_2", "in/shop_2.csv", 2, 3, 100.0, 0.0)}
     health = rows(uploads.health_score(spark, uploaded))
     assert health == {(r["version"], r["health_score"]) for r in both.collect()}
+
+
+def test_first_values_are_taken_without_ranking_all_rows(spark, capsys):
+    rows = [(4, "D", 1.0), (1, None, float("nan")), (3, "B", 2.0), (2, "b", None), (5, "E", 3.0)]
+    df = spark.createDataFrame(rows, "row_id long, name string, x double")
+    found = drift.value_sample(df, ["name", "x"], "row_id", 2)
+    assert sorted(map(tuple, found.collect())) == [("name", "b"), ("x", "1.0"), ("x", "2.0")]
+    found.explain()
+    assert "Window" not in capsys.readouterr().out
+
+
+def test_blank_texts(spark):
+    texts = [None, "", " \t\n", "\u00a0\u2003\x1f", " a ", "\n.\n"]
+    df = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "row_id long, name string")
+    assert profile.profile_text(df).first()["blank_count"] == 3
