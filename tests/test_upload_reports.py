@@ -12,6 +12,7 @@ import pytest
 from cleanlens.functions import rules
 from cleanlens.operators import checks, duplicates, stats
 from cleanlens.plans import uploads
+from cleanlens.sources import sinks
 
 # Made-up uploads: quotes, short records, a record over two lines, numbers in several spellings, and unreadable files.
 ORDERS = 'CustomerID,CustomerIdentifier,n,x,mail to,note\n1,1,007,1.0,a@b.c,"a ""b"", c"\n2,2,7,1.00,a@b.c,"a ""b"", c"\n3,3,7,1.0,bad,NA\n4,4,7,1,bad\n5,5,8,NaN,,"two\nlines"\n'
@@ -116,3 +117,13 @@ def test_medians_by_group(spark):
     table = spark.createDataFrame([(g, v) for g, vs in groups.items() for v in vs], "g string, v double")
     got = dict(map(tuple, stats.grouped_medians(table, ["g"], "v", accuracy=100).collect()))
     assert got == {"a": 3.0, "b": 1.5, "c": 5.0, "d": 5003.0, "e": 0.0}
+
+
+def test_many_files_are_written_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "TASK_PARTS", 2)
+    files = spark.range(40).selectExpr("concat(id, '.csv') artifact", "array('x') fields", "1L records")
+    body = files.selectExpr("artifact", "0 part", "1L place", "array('7') fields")
+    sinks.write_csv_files(files, body, str(tmp_path / "out"))
+    written = glob.glob(str(tmp_path / "out" / "artifact=*" / "part=0" / "part-*"))
+    assert len(written) == 40 and {open(f).read() for f in written} == {"x\n7\n"}
+    assert len({os.path.basename(f).split("-")[1] for f in written}) > 10
