@@ -96,3 +96,12 @@ def test_very_wide_quoted_record(spark):
     rec = L.records(lines_df(spark, {(None, "up/wide.csv"): f"{header}\n{record}"})).filter("rec_no = 2")
     row = rec.selectExpr("size(fields) n", "fields[99999] last").collect()[0]
     assert (row["n"], row["last"]) == (100_000, "v, 99999")
+
+
+def test_quotes_of_a_line_are_looked_at_once(spark, capsys):
+    lines = spark.createDataFrame([(None, "a.csv", 1, 'x,"y'), (None, "a.csv", 2, 'z"'), (None, "a.csv", 3, "1,2")],
+                                  "archive string, path string, line_no long, line string")
+    found = L.records(lines)
+    assert sorted((r["rec_no"], r["fields"]) for r in found.collect()) == [(1, ["x", "y\nz"]), (2, ["1", "2"])]
+    found.explain()
+    assert "states(" not in capsys.readouterr().out
