@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cleanlens.operators import cells as C
+from cleanlens.operators.running import running_columns
 from cleanlens.session import written
 from cleanlens.sources import csv_lines as L
 from cleanlens.sources.tables import read_if_present, stream_table
@@ -99,38 +100,32 @@ def stream_upload_scan(spark: SparkSession, tables_dir: str, table: str, lines:
 def incremental_scan(spark: SparkSession, uploads: DataFrame, lines: DataFrame, state_dir: str,
                      max_notices: int | None = None, max_runs: int | None = None) -> DataFrame:
     """Process notices after the last committed point, in ``notified_at``
-    order, ``max_notices`` per run; stop after ``max_runs`` runs (a stop can
-    happen anywhere: a run whose commit is missing is redone).  The files of
-    all these runs are scanned together first, so that the lines are read once
-    and not once a run.  Returns the scan table."""
+    order, ``max_notices`` per run and at most ``max_runs`` runs.
+
+    The files of all these runs are scanned together, their results are written
+    in the batch of the first run, and then all runs are committed at once: the
+    number of runs costs nothing. A stop can happen anywhere; runs whose commit
+    is missing are redone and overwrite that batch.  Returns the scan table."""
     results = os.path.join(state_dir, "results")
     commits = os.path.join(state_dir, "commits")
-    runs, scans = 0, None
-    while max_runs is None or runs < max_runs:
-        last = read_if_present(spark, commits, COMMIT_SCHEMA).orderBy(F.col("run").desc()).limit(1).collect()
-        run, point = (last[0]["run"] + 1, (last[0]["notified_at"], last[0]["upload_id"])) if last else (0, None)
-        pending = uploads.select(*NOTICE_COLUMNS)
-        if point is not None:
-            pending = pending.filter((F.col("notified_at") > F.lit(point[0]))
-                                     | ((F.col("notified_at") == F.lit(point[0])) & (F.col("upload_id") > F.lit(point[1]))))
-        pending = pending.orderBy("notified_at", "upload_id")
-        waiting = pending
-        if max_notices is not None:
-            pending = pending.limit(max_notices)
-        pending = pending.cache()
-        edge = pending.agg(F.max_by(F.struct("notified_at", "upload_id"), F.struct("notified_at", "upload_id")).alias("e"))
-        edge_row = edge.collect()[0]["e"]
-        if edge_row is None:
-            break
-        # A run that stopped before its commit has left results; it writes all of them again.
-        done = read_if_present(spark, results, f"{RESULT_SCHEMA}, batch_id int").filter(F.col("batch_id") < run).select("upload_id")
-        if scans is None:
-            ahead = waiting if max_notices is None or max_runs is None else waiting.limit(max_notices * max_runs)
-            scans = written(scan_notices(written(ahead.join(done, "upload_id", "left_anti"), "upload-scan"), lines), "upload-scan")
-        new = pending.join(done, "upload_id", "left_anti")
-        _write_batch(scans.join(new.select("upload_id"), "upload_id", "left_semi").select(*scans.columns), results, run)
-        spark.createDataFrame([(run, edge_row["notified_at"], edge_row["upload_id"])],
-                              COMMIT_SCHEMA).write.mode("append").parquet(commits)
-        pending.unpersist()
-        runs += 1
+    last = read_if_present(spark, commits, COMMIT_SCHEMA).orderBy(F.col("run").desc()).limit(1).collect()
+    first, pending = 0, uploads.select(*NOTICE_COLUMNS)
+    if last:
+        first, at, upload = last[0]["run"] + 1, F.lit(last[0]["notified_at"]), F.lit(last[0]["upload_id"])
+        pending = pending.filter((F.col("notified_at") > at) | ((F.col("notified_at") == at) & (F.col("upload_id") > upload)))
+    run = F.lit(first)
+    if max_notices is not None:
+        pending = running_columns(pending, ("notified_at", "upload_id"), {"place": F.lit(1)})
+        run += F.floor((F.col("place") - 1) / max_notices)
+    pending = pending.withColumn("run", run.cast("int"))
+    if max_runs is not None:
+        pending = pending.filter(F.col("run") < first + max_runs)
+    pending = written(pending, "upload-scan")
+    if not pending.isEmpty():
+        # Runs that stopped before their commit have left results; they write all of them again.
+        done = read_if_present(spark, results, f"{RESULT_SCHEMA}, batch_id int").filter(F.col("batch_id") < first).select("upload_id")
+        new = written(pending.join(done, "upload_id", "left_anti"), "upload-scan")
+        _write_batch(scan_notices(new, lines), results, first)
+        ends = pending.groupBy("run").agg(F.max(F.struct("notified_at", "upload_id")).alias("end"))
+        ends.select("run", "end.notified_at", "end.upload_id").write.mode("append").parquet(commits)
     return read_results(spark, results)

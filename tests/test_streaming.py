@@ -111,6 +111,19 @@ def test_lines_are_read_once_for_all_runs(spark, tmp_path, monkeypatch):
     assert spark.read.parquet(str(tmp_path / "state" / "commits")).count() == 3 and len(calls) == 1
 
 
+def test_results_of_all_waiting_runs_are_written_at_once(spark, tmp_path, monkeypatch):
+    few_uploads(spark, tmp_path)
+    write, batches = uploads._write_batch, []
+    monkeypatch.setattr(uploads, "_write_batch", lambda df, folder, batch: batches.append(batch) or write(df, folder, batch))
+    run = lambda: streams.incremental_upload_scan(spark, str(tmp_path), str(tmp_path / "state"), max_notices=1).count()
+    assert run() == run() == 3 and batches == [0]
+    few = spark.read.parquet(str(tmp_path / "uploads.parquet")).selectExpr("upload_id + 3 upload_id", "archive", "path", "uploaded_at", "notified_at + interval 1 day notified_at")
+    few.write.mode("append").parquet(str(tmp_path / "uploads.parquet"))
+    assert run() == 6 and batches == [0, 3]
+    ends = spark.read.parquet(str(tmp_path / "state" / "commits")).orderBy("run").collect()
+    assert [(r["run"], r["upload_id"]) for r in ends] == [(k, k) for k in range(6)]
+
+
 def test_waiting_notices_are_scanned_in_one_batch(spark, tmp_path, monkeypatch):
     few_uploads(spark, tmp_path)
     calls = counted_scans(monkeypatch)
