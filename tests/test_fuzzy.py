@@ -74,6 +74,18 @@ def test_large_blocks_are_compared_in_parts_without_losing_a_pair(spark, monkeyp
     assert all(abs(got[k] - want[k]) < 1e-9 for k in got)
 
 
+def test_pairs_of_many_copies_are_made_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(duplicates, "LIST_ROWS", 20, raising=False)
+    # Made-up signatures; near copies lie between the copies, and the first two texts are similar in one order only.
+    texts = ["annabe_yzzxyxzxyxxxxyyzxzyzxy", "annabe_yzzxyxzzxxyyxxxyxzyzxy", "annabe_yzzxyxzxyxxxxyyzxzyzx"]
+    rows = [(i, texts[0] if i % 5 else texts[1 + i % 2], "annabe") for i in range(400)]
+    pairs = duplicates.fuzzy_pairs(spark.createDataFrame(rows, "row_id bigint, signature string, block string"))
+    found = pairs.withColumn("task", F.spark_partition_id()).collect()
+    want = brute_force([r[:2] for r in rows])
+    assert len(found) == len(want) and {(r["left_row_id"], r["right_row_id"]): r["similarity"] for r in found} == want
+    assert len({r["task"] for r in found}) > 16
+
+
 def test_links_of_copies_grow_with_their_number(spark):
     rows = [(i, "annaberg_1", "annabe") for i in range(500)] + [(500, "annaberg_2", "annabe"), (501, "annabe_zzzzzzzz", "annabe")]
     sigs = spark.createDataFrame(rows, "row_id bigint, signature string, block string")
