@@ -8,6 +8,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from cleanlens.functions import rules
 from cleanlens.operators import checks, duplicates, stats
@@ -127,3 +128,11 @@ def test_many_files_are_written_by_many_tasks(spark, tmp_path, monkeypatch):
     written = glob.glob(str(tmp_path / "out" / "artifact=*" / "part=0" / "part-*"))
     assert len(written) == 40 and {open(f).read() for f in written} == {"x\n7\n"}
     assert len({os.path.basename(f).split("-")[1] for f in written}) > 10
+
+
+def test_columns_that_differ_early_are_not_read_to_the_end(spark):
+    rows = spark.range(0, 5000, 1, 5)
+    late = F.when(F.col("id") < 4000, F.lit("x")).otherwise(F.raise_error(F.lit("read to the end")).cast("string"))
+    table = rows.select(F.col("id").alias("row_id"), F.col("id").alias("a"), F.col("id").cast("string").alias("b"),
+                        F.when(F.col("id") != 4500, F.col("id")).alias("c"), late.alias("d"))
+    assert [tuple(r) for r in duplicates.duplicate_column_values(table).collect()] == [("a", "b")]
